@@ -26,6 +26,16 @@ from pluvio.functions import flags
 M = ["station", "period"]
 SEGMENT_KEY = ["station", "period", "segment"]
 ROW_KEY = ["station", "period", "read_date", "read_hour", "flag1", "flag2"]
+# Row order within a station-month; rows without a date or hour sort last.
+ROW_ORDER = [F.col(c).asc_nulls_last() for c in ("read_date", "read_hour", "flag1", "flag2")]
+
+
+def _earliest(*cols: str) -> Column:
+    """A struct whose minimum is the earliest row, NULL dates and hours last."""
+    parts = []
+    for c in cols:
+        parts += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+    return F.struct(*parts)
 
 
 def _t(date_col: str, hour_col: str) -> Column:
@@ -61,7 +71,7 @@ def segmented_rows(hourly: DataFrame) -> DataFrame:
     rows = distinct_marker_rows(hourly)
     w = (
         Window.partitionBy(*M)
-        .orderBy("read_date", "read_hour", "flag1", "flag2")
+        .orderBy(*ROW_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return rows.withColumn(
@@ -71,7 +81,7 @@ def segmented_rows(hourly: DataFrame) -> DataFrame:
 
 
 def _segment_summary(seg: DataFrame) -> DataFrame:
-    opener = F.when(F.col("is_open"), F.struct("read_date", "read_hour", "flag1"))
+    opener = F.when(F.col("is_open"), _earliest("read_date", "read_hour", "flag1"))
     closer = F.when(F.col("is_close"), F.struct("read_date", "read_hour", "flag1", "flag2", "amount"))
     return seg.groupBy(*SEGMENT_KEY).agg(
         F.min(opener).alias("o"),
@@ -110,6 +120,8 @@ def flag_intervals_from(seg: DataFrame) -> DataFrame:
         F.col("c.amount").alias("close_amount"),
         "unusable_hours",
         "units_min",
+        F.col("o").isNotNull().alias("has_open"),
+        F.col("c").isNotNull().alias("has_close"),
     )
 
 
@@ -117,7 +129,7 @@ def flag_intervals(hourly: DataFrame) -> DataFrame:
     """One row per station-month segment holding an opener or a closer."""
     return (
         flag_intervals_from(segmented_rows(hourly))
-        .where(F.col("open_date").isNotNull() | F.col("closer").isNotNull())
+        .where(F.col("has_open") | F.col("has_close"))
         .select(
             *SEGMENT_KEY, "open_date", "open_hour", "close_date", "close_hour",
             "closer", "length_hours", "charged",
@@ -183,7 +195,7 @@ def marker_anomalies(hourly: DataFrame) -> DataFrame:
     """
     seg = segmented_rows(hourly)
     ws = Window.partitionBy(*SEGMENT_KEY)
-    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy("read_date", "read_hour", "flag1", "flag2")
+    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy(*ROW_ORDER)
     tagged = seg.where(F.col("is_open") | F.col("is_close")).select(
         *ROW_KEY,
         "is_open",

@@ -24,8 +24,12 @@ def _group_text(hour, amount, f1, f2):
 
 
 def export_fixed_width_lines(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Hourly rows without an hour or an amount cannot be written in the
+    format and are left out of the line; a daily row without a total gives a
+    NULL line."""
     hours = (
-        hourly.select(*K, "read_hour", "amount", _flag("flag1").alias("flag1"), _flag("flag2").alias("flag2"))
+        hourly.where(F.col("read_hour").isNotNull() & F.col("amount").isNotNull())
+        .select(*K, "read_hour", "amount", _flag("flag1").alias("flag1"), _flag("flag2").alias("flag2"))
         .distinct()
         .groupBy(*K)
         .agg(F.array_sort(F.collect_list(F.struct("read_hour", "amount", "flag1", "flag2"))).alias("hrs"))
@@ -50,4 +54,4 @@ def export_fixed_width_lines(hourly: DataFrame, daily: DataFrame) -> DataFrame:
         hour_text,
         _group_text(F.lit(2500), F.col("amount"), _flag("flag1"), _flag("flag2")),
     )
-    return d.select(*K, value.alias("value"))
+    return d.select(*K, F.when(F.col("amount").isNotNull(), value).alias("value"))

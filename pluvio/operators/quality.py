@@ -50,10 +50,12 @@ def accumulation_marker_counts(hourly: DataFrame) -> DataFrame:
 
 def day_evidence(hourly: DataFrame) -> DataFrame:
     """Per station-day with error flags or markers: ``has_error``, ``count1``
-    (distinct markers) and ``first_is_end`` (an ``A`` at the earliest marker hour).
+    (distinct markers) and ``end_first``: some ``A`` has no ``a`` at an earlier
+    hour of the day, so the accumulation it ends began on an earlier day.
 
     Rows are first reduced to distinct ``(station, read_date, read_hour, flag1)``
-    with map-side partial aggregation, then folded per day.
+    with map-side partial aggregation, then folded per day.  An ``A`` without
+    an hour is never preceded by a known ``a``.
     """
     is_err = F.col("flag1").isin(*flags.HOURLY_ERROR_FLAG1) | F.col("flag2").isin(
         *flags.UNUSABLE_FLAG2
@@ -64,17 +66,21 @@ def day_evidence(hourly: DataFrame) -> DataFrame:
         .groupBy(*K, "read_hour", "flag1")
         .agg(F.max(is_err).alias("err"))
     )
-    marker = F.col("flag1").isin(*flags.ACCUMULATION)
-    return per_hour.groupBy(*K).agg(
+    start, end = F.col("flag1") == "a", F.col("flag1") == "A"
+    day = per_hour.groupBy(*K).agg(
         F.max("err").alias("has_error"),
-        F.count(F.when(marker, 1)).alias("count1"),
-        F.min(F.when(marker, F.struct("read_hour", (F.col("flag1") != "A").alias("not_end")))).alias("first"),
-    ).select(
-        *K,
-        "has_error",
-        "count1",
-        (F.col("first.not_end") == F.lit(False)).alias("first_is_end"),
+        F.count(F.when(F.col("flag1").isin(*flags.ACCUMULATION), 1)).alias("count1"),
+        F.min(F.when(start, F.col("read_hour"))).alias("first_start"),
+        F.min(F.when(end, F.col("read_hour"))).alias("first_end"),
+        F.max(end & F.col("read_hour").isNull()).alias("end_no_hour"),
+        F.max(end).alias("has_end"),
     )
+    end_first = F.coalesce(F.col("has_end"), F.lit(False)) & (
+        F.coalesce(F.col("end_no_hour"), F.lit(False))
+        | F.col("first_start").isNull()
+        | (F.col("first_end") <= F.col("first_start"))
+    )
+    return day.select(*K, "has_error", "count1", end_first.alias("first_is_end"))
 
 
 def _unflagged_evidence(hourly: DataFrame, daily: DataFrame) -> DataFrame:
@@ -88,7 +94,8 @@ def flag_mismatches(hourly: DataFrame, daily: DataFrame) -> DataFrame:
         F.when(F.col("has_error"), F.lit("F")),
         F.when((F.col("count1") > 0) & (F.col("count1") % 2 == 1), F.lit("O")),
         F.when(
-            (F.col("count1") > 0) & (F.col("count1") % 2 == 0) & F.col("first_is_end"),
+            (F.col("count1") > 0) & (F.col("count1") % 2 == 0) & F.col("first_is_end")
+            & F.col("read_date").isNotNull(),
             F.lit("E"),
         ),
     )

@@ -135,7 +135,7 @@ drows AS (
 seg AS (
   SELECT *,
     coalesce(sum(CASE WHEN flag1 IN ('A', ']', '}') THEN 1 ELSE 0 END) OVER (
-      PARTITION BY station, period ORDER BY read_date, read_hour, flag1, flag2
+      PARTITION BY station, period ORDER BY read_date NULLS LAST, read_hour NULLS LAST, flag1, flag2
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment,
     flag1 IN ('a', '[', '{') AS is_open,
     flag1 IN ('A', ']', '}') AS is_close
@@ -144,7 +144,8 @@ seg AS (
 opens AS (
   SELECT * FROM (
     SELECT station, period, segment, read_date AS open_date, read_hour AS open_hour, flag1 AS opener,
-           row_number() OVER (PARTITION BY station, period, segment ORDER BY read_date, read_hour, flag1) AS r
+           row_number() OVER (PARTITION BY station, period, segment
+                              ORDER BY read_date NULLS LAST, read_hour NULLS LAST, flag1) AS r
     FROM seg WHERE is_open) WHERE r = 1
 ),
 closes AS (
@@ -156,19 +157,19 @@ intervals AS (
   SELECT coalesce(o.station, c.station) AS station, coalesce(o.period, c.period) AS period,
          coalesce(o.segment, c.segment) AS segment,
          open_date, open_hour, close_date, close_hour, closer, opener, close_amount,
-         CASE WHEN open_date IS NOT NULL AND close_date IS NOT NULL THEN
+         CASE WHEN o.segment IS NOT NULL AND c.segment IS NOT NULL THEN
            CAST((close_date - open_date) * 24 + floor(close_hour / 100) - floor(open_hour / 100) + 1 AS BIGINT)
          END AS length_hours,
-         (open_date IS NOT NULL AND close_date IS NOT NULL
+         (o.segment IS NOT NULL AND c.segment IS NOT NULL
           AND (closer IN (']', '}') OR (closer = 'A' AND close_flag2 = 'Q'))) AS charged
   FROM opens o FULL OUTER JOIN closes c
-    ON o.station = c.station AND o.period = c.period AND o.segment = c.segment
+    ON o.station = c.station AND o.period IS NOT DISTINCT FROM c.period AND o.segment = c.segment
 ),
 mh AS (
   SELECT m.station, m.period,
     CAST(coalesce((SELECT sum(length_hours) FROM intervals i
-                   WHERE i.station = m.station AND i.period = m.period AND i.charged), 0)
-       + (SELECT count(*) FROM seg s WHERE s.station = m.station AND s.period = m.period
+                   WHERE i.station = m.station AND i.period IS NOT DISTINCT FROM m.period AND i.charged), 0)
+       + (SELECT count(*) FROM seg s WHERE s.station = m.station AND s.period IS NOT DISTINCT FROM m.period
           AND s.flag2 IN ('Q', 'q') AND NOT s.is_open AND NOT s.is_close) AS BIGINT) AS missing_hours,
     m.units_min
   FROM (SELECT station, period, min(units) AS units_min FROM hourly_obs GROUP BY station, period) m
@@ -388,7 +389,7 @@ SELECT station, period, CAST(segment AS INTEGER) AS segment, open_date, open_hou
 FROM intervals""",
     "missing_hours": _with(_SEGMENTS) + "SELECT station, period, missing_hours FROM mh",
     "station_coverage": _with(_SEGMENTS) + "SELECT * FROM cov",
-    "compute_period_coverage": _with(_SEGMENTS) + "SELECT * FROM cov",
+    "compute_period_coverage": _with(_SEGMENTS) + "SELECT * FROM cov WHERE period IS NOT NULL",
     "coverage_by_state_year": _with(_SEGMENTS) + """
 SELECT substring(station, 1, 2) AS state_code, CAST(substring(period, 1, 4) AS INTEGER) AS year,
        count(*) AS station_months, count(*) FILTER (WHERE cov_flag = 'F') AS full,
@@ -400,12 +401,12 @@ SELECT s.station, s.period, k.kind, s.read_date, s.read_hour
 FROM seg s
 JOIN LATERAL (
   SELECT CASE
-    WHEN s.is_open AND EXISTS (SELECT 1 FROM opens o WHERE o.station = s.station AND o.period = s.period
-         AND o.segment = s.segment AND (o.open_date, o.open_hour, o.opener) <> (s.read_date, s.read_hour, s.flag1))
+    WHEN s.is_open AND EXISTS (SELECT 1 FROM opens o WHERE o.station = s.station AND o.period IS NOT DISTINCT FROM s.period
+         AND o.segment = s.segment AND (o.open_date, o.open_hour, o.opener) IS DISTINCT FROM (s.read_date, s.read_hour, s.flag1))
       THEN 'duplicate_start'
-    WHEN s.is_open AND NOT EXISTS (SELECT 1 FROM closes c WHERE c.station = s.station AND c.period = s.period
+    WHEN s.is_open AND NOT EXISTS (SELECT 1 FROM closes c WHERE c.station = s.station AND c.period IS NOT DISTINCT FROM s.period
          AND c.segment = s.segment) THEN 'unclosed'
-    WHEN s.is_close AND NOT EXISTS (SELECT 1 FROM opens o WHERE o.station = s.station AND o.period = s.period
+    WHEN s.is_close AND NOT EXISTS (SELECT 1 FROM opens o WHERE o.station = s.station AND o.period IS NOT DISTINCT FROM s.period
          AND o.segment = s.segment) THEN CASE WHEN s.flag1 = 'A' THEN 'missing_start' ELSE 'orphan_close' END
   END AS kind) k ON true
 WHERE k.kind IS NOT NULL""",
@@ -456,9 +457,9 @@ SELECT k.station, k.period,
      AND r.flag1 IN ('I', 'P')) AS error_days,
   (SELECT count(*) FROM (SELECT DISTINCT * FROM hourly_obs h WHERE h.station = k.station AND h.period IS NOT DISTINCT FROM k.period)) AS hourly_rows,
   c.missing_hours, c.cov_flag,
-  EXISTS (SELECT 1 FROM cmd WHERE cmd.station = k.station AND cmd.period = k.period) AS daily_complete,
-  EXISTS (SELECT 1 FROM cmh WHERE cmh.station = k.station AND cmh.period = k.period) AS hourly_complete
-FROM keys k LEFT JOIN cov c ON c.station = k.station AND c.period = k.period""",
+  EXISTS (SELECT 1 FROM cmd WHERE cmd.station = k.station AND cmd.period IS NOT DISTINCT FROM k.period) AS daily_complete,
+  EXISTS (SELECT 1 FROM cmh WHERE cmh.station = k.station AND cmh.period IS NOT DISTINCT FROM k.period) AS hourly_complete
+FROM keys k LEFT JOIN cov c ON c.station = k.station AND c.period IS NOT DISTINCT FROM k.period""",
     "date_dimension": """
 SELECT CAST(d - DATE '0001-01-01' + 1 AS INTEGER) AS id, strftime(d, '%Y-%m-%d') AS iso_date,
        CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
@@ -476,11 +477,15 @@ SELECT DISTINCT station, read_date FROM daily_obs d
 WHERE station IN (SELECT coop_id FROM hist WHERE coop_id IS NOT NULL)
   AND NOT EXISTS (SELECT 1 FROM hist h WHERE h.coop_id = d.station AND h.begin_date <= d.read_date
                   AND (h.end_date IS NULL OR h.end_date >= d.read_date))""",
-    "hourly_range": "SELECT * FROM hourly_obs",
+    "hourly_range": """
+SELECT * FROM hourly_obs
+WHERE station BETWEEN (SELECT min(station) FROM hourly_obs) AND (SELECT max(station) FROM hourly_obs)
+  AND period BETWEEN (SELECT min(period) FROM hourly_obs) AND (SELECT max(period) FROM hourly_obs)""",
     "export_fixed_width_lines": """
 WITH h AS (SELECT DISTINCT station, read_date, read_hour, amount,
                   CASE WHEN flag1 IS NULL OR flag1 = '' THEN ' ' ELSE flag1 END AS flag1,
-                  CASE WHEN flag2 IS NULL OR flag2 = '' THEN ' ' ELSE flag2 END AS flag2 FROM hourly_obs),
+                  CASE WHEN flag2 IS NULL OR flag2 = '' THEN ' ' ELSE flag2 END AS flag2 FROM hourly_obs
+           WHERE read_hour IS NOT NULL AND amount IS NOT NULL),
 t AS (SELECT station, read_date, count(*) AS c,
              string_agg(printf('%04d', read_hour) || ' ' || printf('%05d', amount) || flag1 || flag2, ''
                         ORDER BY read_hour, amount, flag1, flag2) AS txt FROM h GROUP BY 1, 2)
