@@ -507,3 +507,159 @@ SELECT DISTINCT station, read_date, state_code, units, amount, flag1, flag2, per
 FROM daily_obs o
 WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.station = o.station AND w.read_date = o.read_date)""",
 }
+
+_OBSERVED = """
+obs_days AS (
+  SELECT station, read_date FROM daily_obs
+  UNION SELECT station, read_date FROM valid
+)"""
+
+QUERIES.update({
+    "field_parse_failures": _with(_HIST) + """
+SELECT r.file_name, r.line_no, f.field, f.raw_value
+FROM raw r
+JOIN hist h ON h.file_name = r.file_name AND h.line_no = r.line_no
+CROSS JOIN LATERAL (VALUES
+  ('begin_date', r.begin_date, h.begin_date IS NULL),
+  ('end_date', r.end_date, h.end_date IS NULL),
+  ('elev_ground', r.elev_ground, h.elev_ground IS NULL),
+  ('elev_barom', r.elev_barom, h.elev_barom IS NULL),
+  ('lat', r.lat, h.lat IS NULL),
+  ('lon', r.lon, h.lon IS NULL),
+  ('utc_offset', r.utc_offset, h.utc_offset IS NULL)) AS f(field, raw_value, failed)
+WHERE f.raw_value IS NOT NULL AND f.failed""",
+    "observed_without_history": _with(_CLASSIFIED, _HIST, _OBSERVED) + """
+SELECT station, min(read_date) AS first_date, max(read_date) AS last_date, count(DISTINCT read_date) AS days
+FROM obs_days o
+WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.coop_id = o.station)
+GROUP BY station""",
+    "history_never_observed": _with(_CLASSIFIED, _HIST, _OBSERVED) + """
+SELECT coop_id, count(*) AS versions, max(begin_date) AS latest_begin
+FROM hist h WHERE coop_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM obs_days o WHERE o.station = h.coop_id)
+GROUP BY coop_id""",
+    "load_station_master": _with(_CLASSIFIED, _HIST, _OBSERVED) + """
+SELECT DISTINCT coop_id AS station, state, nws_st_code, fips_country_code, elev_ground, lat, lon,
+       utc_offset, county_fips_code
+FROM latest WHERE coop_id IN (SELECT station FROM obs_days)""",
+    "station_version_asof": _with(_HIST) + """,
+eff AS (
+  SELECT d.*, h.begin_date AS version_begin, h.lat, h.lon, h.elev_ground
+  FROM (SELECT DISTINCT * FROM daily_obs) d
+  LEFT JOIN hist h ON h.coop_id = d.station AND h.begin_date <= d.read_date
+       AND (h.end_date IS NULL OR h.end_date >= d.read_date)
+)
+SELECT station, read_date, amount, flag1, version_begin, lat, lon, elev_ground
+FROM eff e
+WHERE version_begin IS NULL
+   OR version_begin = (SELECT max(x.begin_date) FROM hist x WHERE x.coop_id = e.station
+                       AND x.begin_date <= e.read_date AND (x.end_date IS NULL OR x.end_date >= e.read_date))""",
+    "station_relocations": _with(_HIST) + """,
+v AS (SELECT DISTINCT coop_id, begin_date, lat, lon FROM hist
+      WHERE coop_id IS NOT NULL AND begin_date IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
+SELECT c.coop_id, c.begin_date, p.lat AS prev_lat, p.lon AS prev_lon, c.lat, c.lon,
+       2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(c.lat - p.lat) / 2), 2)
+         + cos(radians(p.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lon - p.lon) / 2), 2)))) AS distance_km
+FROM v c JOIN v p ON p.coop_id = c.coop_id
+ AND p.begin_date = (SELECT max(begin_date) FROM v x WHERE x.coop_id = c.coop_id AND x.begin_date < c.begin_date)
+WHERE p.lat <> c.lat OR p.lon <> c.lon""",
+    "load_calendar_and_states": _with(_CLASSIFIED) + """,
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM (
+  SELECT read_date AS d FROM daily_obs UNION ALL SELECT read_date FROM valid))
+SELECT CAST(d - DATE '0001-01-01' + 1 AS INTEGER) AS id, strftime(d, '%Y-%m-%d') AS iso_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(dayofyear(d) AS INTEGER) AS day_of_year, strftime(d, '%Y-%m') AS period
+FROM (SELECT CAST(unnest(generate_series((SELECT lo FROM span), (SELECT hi FROM span), INTERVAL 1 DAY)) AS DATE) AS d)""",
+    "write_partitioned_tables": _with(_WINNERS) + """
+SELECT 'hourly' AS table_name, CAST(year(read_date) AS INTEGER) AS year, CAST(sum(n - 1) AS BIGINT) AS row_count
+FROM win GROUP BY 2 HAVING sum(n - 1) > 0
+UNION ALL
+SELECT 'daily', CAST(year(read_date) AS INTEGER), count(*) FROM win GROUP BY 2""",
+    "restart_interrupted_load": _with(_CLASSIFIED) + """
+SELECT f.file_name, f.first_received, coalesce(c.lines, 0) AS lines, coalesce(c.valid_lines, 0) AS valid_lines,
+       coalesce(c.rejected_lines, 0) AS rejected_lines, CAST(coalesce(c.hourly_rows, 0) AS BIGINT) AS hourly_rows
+FROM (SELECT file_name, min(received_at) AS first_received FROM gauge_lines GROUP BY 1) f
+LEFT JOIN (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+                  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines,
+                  sum(n - 1) FILTER (WHERE reason IS NULL) AS hourly_rows
+           FROM classified GROUP BY 1) c USING (file_name)""",
+    "changed_days_audit": _with(_WINNERS) + """,
+vers AS (
+  SELECT v.station, v.read_date, v.file_name, v.line_no, g.amount, g.flag1
+  FROM valid v JOIN grp g ON g.file_name = v.file_name AND g.line_no = v.line_no AND g.g = v.n - 1
+),
+neww AS (
+  SELECT w.station, w.read_date, w.file_name, w.line_no, v.amount AS new_amount, v.flag1 AS new_flag1
+  FROM win w JOIN vers v ON v.file_name = w.file_name AND v.line_no = w.line_no
+),
+old AS (
+  SELECT DISTINCT v.station, v.read_date, v.file_name AS old_source, v.amount AS old_amount, v.flag1 AS old_flag1
+  FROM vers v JOIN neww n ON n.station = v.station AND n.read_date = v.read_date
+  WHERE (v.file_name, v.line_no) <> (n.file_name, n.line_no)
+  UNION
+  SELECT o.station, o.read_date, 'loaded', o.amount, o.flag1
+  FROM daily_obs o JOIN neww n ON n.station = o.station AND n.read_date = o.read_date
+)
+SELECT o.station, o.read_date, o.old_source, o.old_amount, o.old_flag1, n.new_amount, n.new_flag1
+FROM old o JOIN neww n ON n.station = o.station AND n.read_date = o.read_date
+WHERE o.old_amount IS DISTINCT FROM n.new_amount OR o.old_flag1 IS DISTINCT FROM n.new_flag1""",
+    "audit_load_counts": _with(_WINNERS) + r""",
+fy AS (
+  SELECT c.*, CAST(nullif(regexp_extract(regexp_extract(file_name, '([^/\\]*)$', 1), '([0-9]{4})\.(txt|dat)$', 1), '') AS INTEGER) AS year
+  FROM classified c
+),
+f AS (SELECT year, count(*) FILTER (WHERE reason IS NULL) AS file_lines,
+             coalesce(sum(n - 1) FILTER (WHERE reason IS NULL), 0) AS file_hourly,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM fy GROUP BY year),
+t AS (SELECT year(read_date) AS year, count(*) AS daily_rows, sum(n - 1) AS hourly_rows FROM win GROUP BY 1),
+allrows AS (
+  SELECT coalesce(f.year, t.year) AS year, coalesce(file_lines, 0) AS file_lines,
+         coalesce(file_hourly, 0) AS file_hourly, coalesce(rejected, 0) AS rejected,
+         coalesce(daily_rows, 0) AS daily_rows, coalesce(hourly_rows, 0) AS hourly_rows
+  FROM f FULL OUTER JOIN t ON f.year = t.year
+),
+yrs AS (SELECT unnest(range((SELECT min(year) FROM allrows), (SELECT max(year) FROM allrows) + 1)) AS year),
+out AS (
+  SELECT CAST(y.year AS INTEGER) AS year, coalesce(file_lines, 0) AS file_lines, coalesce(file_hourly, 0) AS file_hourly,
+         coalesce(rejected, 0) AS rejected, coalesce(daily_rows, 0) AS daily_rows, coalesce(hourly_rows, 0) AS hourly_rows
+  FROM yrs y LEFT JOIN allrows a ON a.year = y.year
+  UNION ALL
+  SELECT NULL, sum(file_lines), sum(file_hourly), sum(rejected), sum(daily_rows), sum(hourly_rows) FROM allrows
+)
+SELECT year, CAST(file_lines AS BIGINT) AS file_lines, CAST(file_hourly AS BIGINT) AS file_hourly,
+       CAST(rejected AS BIGINT) AS rejected, CAST(daily_rows AS BIGINT) AS daily_rows,
+       CAST(hourly_rows AS BIGINT) AS hourly_rows,
+       CAST(daily_rows - file_lines AS BIGINT) AS daily_diff, CAST(hourly_rows - file_hourly AS BIGINT) AS hourly_diff
+FROM out""",
+    "station_identity_groups": "WITH RECURSIVE" + _with(_HIST)[4:] + """,
+ids AS (
+  SELECT row_number() OVER () AS rid, coop_id, ncdcstn_id, ghcnd_id FROM hist
+),
+edges AS (
+  SELECT a.rid AS a, b.rid AS b FROM ids a JOIN ids b
+    ON a.coop_id = b.coop_id OR a.ncdcstn_id = b.ncdcstn_id OR a.ghcnd_id = b.ghcnd_id
+),
+reach AS (
+  SELECT a, b FROM edges
+  UNION
+  SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b
+),
+comp AS (SELECT a AS rid, min(b) AS root FROM reach GROUP BY a),
+coops AS (SELECT DISTINCT i.coop_id, c.root FROM ids i JOIN comp c ON c.rid = i.rid WHERE i.coop_id IS NOT NULL),
+g AS (SELECT root, min(coop_id) AS group_id, count(DISTINCT coop_id) AS group_size FROM coops GROUP BY root)
+SELECT DISTINCT c.coop_id, g.group_id, g.group_size FROM coops c JOIN g USING (root)""",
+    "nearest_stations": _with(_HIST) + """,
+pos AS (
+  SELECT station, arg_min(lat, (lat, lon)) AS lat, arg_min(lon, (lat, lon)) AS lon
+  FROM master WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY station
+),
+pairs AS (
+  SELECT a.station, b.station AS neighbor,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM pos a JOIN pos b ON a.station <> b.station
+)
+SELECT station, CAST(rank AS INTEGER) AS rank, neighbor, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY distance_km, neighbor) AS rank FROM pairs)
+WHERE rank <= 5""",
+})
