@@ -26,8 +26,11 @@ from pluvio.functions import flags
 M = ["station", "period"]
 SEGMENT_KEY = ["station", "period", "segment"]
 ROW_KEY = ["station", "period", "read_date", "read_hour", "flag1", "flag2"]
-# Row order within a station-month; rows without a date or hour sort last.
-ROW_ORDER = [F.col(c).asc_nulls_last() for c in ("read_date", "read_hour", "flag1", "flag2")]
+
+
+def _row_order() -> list[Column]:
+    """Row order within a station-month; rows without a date or hour sort last."""
+    return [F.col(c).asc_nulls_last() for c in ("read_date", "read_hour", "flag1", "flag2")]
 
 
 def _earliest(*cols: str) -> Column:
@@ -71,7 +74,7 @@ def segmented_rows(hourly: DataFrame) -> DataFrame:
     rows = distinct_marker_rows(hourly)
     w = (
         Window.partitionBy(*M)
-        .orderBy(*ROW_ORDER)
+        .orderBy(*_row_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return rows.withColumn(
@@ -195,7 +198,7 @@ def marker_anomalies(hourly: DataFrame) -> DataFrame:
     """
     seg = segmented_rows(hourly)
     ws = Window.partitionBy(*SEGMENT_KEY)
-    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy(*ROW_ORDER)
+    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy(*_row_order())
     tagged = seg.where(F.col("is_open") | F.col("is_close")).select(
         *ROW_KEY,
         "is_open",

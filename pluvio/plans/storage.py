@@ -18,9 +18,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+COMMIT_MARKER = "_committed"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a table write at ``path`` committed (its success marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when a table write at ``path`` finished.
+
+    Dynamic partition overwrite leaves no success file at the table root, so
+    ``write_table`` adds its own marker after the data is in place; Spark's
+    file listing skips names starting with an underscore.
+    """
+    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}/_SUCCESS")
+
+
+def _mark_committed(df: DataFrame, path: str) -> None:
+    spark = df.sparkSession
+    spark.range(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{COMMIT_MARKER}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
@@ -41,6 +54,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
         if cluster_by:
             w = df.sortWithinPartitions(*cluster_by)
         w.write.mode("overwrite").parquet(path)
+    _mark_committed(df, path)
 
 
 def with_year(df: DataFrame, date_col: str = "read_date") -> DataFrame:
