@@ -34,26 +34,47 @@ def _strip_cr(c):
     return F.when(c.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(c)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound; a few large, unsplittable input files would leave
+    most cores idle.  Inputs that already have enough splits are returned
+    unchanged, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Reading the value through a task-id test makes the projection
+        # non-deterministic, so the optimiser cannot move the line checks
+        # below the repartition, back onto the few input tasks.  Task ids are
+        # never negative, so the value is unchanged.
+        return df.repartition(cores).withColumn(
+            "value", F.when(F.spark_partition_id() >= 0, F.col("value"))
+        )
+    return df
+
+
 def scan_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Non-blank lines with one trailing carriage return removed.
 
     ``dedupe`` keeps each ``(file_name, line_no)`` once; rows sharing that key
-    are copies of one delivered line, such as a file landed twice.
+    are copies of one delivered line, such as a file landed twice.  Without
+    it the scan is spread over the cores before parsing.
     """
+    if not dedupe:
+        lines = spread(lines)
     out = lines.select(*LINE_KEY, *(["received_at"] if "received_at" in lines.columns else []),
                        _strip_cr(F.col("value")).alias("value"))
     out = out.where(~F.col("value").rlike(r"^\s*$"))
     return out.dropDuplicates(LINE_KEY) if dedupe else out
 
 
-def classify_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``n``, ``read_date``, ``reason`` (NULL when valid) and ``groups``.
+def _checked(scanned: DataFrame) -> DataFrame:
+    """Add ``n``, ``read_date`` and ``reason`` (NULL when the line is valid).
 
     Checks run in order: the count field, the date, the line length, then
-    every group's hour and amount.  Groups are only built for valid lines.
+    every group's hour and amount.
     """
-    n = layout.count_expr()
-    df = scanned.withColumn("n", n).withColumn("read_date", layout.date_expr())
+    df = scanned.withColumn("n", layout.count_expr()).withColumn("read_date", layout.date_expr())
     count_bad = (F.length("value") < 30) | F.col("n").isNull() | (F.col("n") < 1)
     reason = (
         F.when(count_bad, F.lit("bad_count"))
@@ -61,29 +82,43 @@ def classify_lines(scanned: DataFrame) -> DataFrame:
         .when(F.length("value") < layout.min_length_expr(), F.lit("short_line"))
         .when(~layout.groups_valid_expr(), F.lit("bad_number"))
     )
-    df = df.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return df.select(
+    return df.withColumn("reason", reason)
+
+
+def _fields(valid: DataFrame, guard=None) -> DataFrame:
+    """Station, state code, units and all groups of valid lines."""
+    g = (lambda c: F.when(guard, c)) if guard is not None else (lambda c: c)
+    return valid.select(
         "*",
-        F.when(valid, layout.field(F.col("value"), layout.OBS_STATION)).alias("station"),
-        F.when(valid, layout.field(F.col("value"), layout.OBS_STATE)).alias("state_code"),
-        F.when(valid, layout.field(F.col("value"), layout.OBS_UNITS)).alias("units"),
-        F.when(valid, layout.groups_expr()).alias("groups"),
+        g(layout.field(F.col("value"), layout.OBS_STATION)).alias("station"),
+        g(layout.field(F.col("value"), layout.OBS_STATE)).alias("state_code"),
+        g(layout.field(F.col("value"), layout.OBS_UNITS)).alias("units"),
+        g(layout.groups_expr()).alias("groups"),
     )
 
 
+def classify_lines(scanned: DataFrame) -> DataFrame:
+    """Every line with ``n``, ``read_date``, ``reason`` and, for valid lines,
+    ``station``, ``state_code``, ``units`` and ``groups``."""
+    return _fields(_checked(scanned), F.col("reason").isNull())
+
+
 def parse_day_records(scanned: DataFrame) -> DataFrame:
-    """Valid lines as typed station-day records with all their groups."""
+    """Valid lines as typed station-day records with all their groups.
+
+    The fields are built after the validity filter, so each line is checked
+    once and only valid lines are unpacked.
+    """
     cols = [*LINE_KEY, "station", "state_code", "units", "read_date", "n", "groups"]
     if "received_at" in scanned.columns:
         cols.insert(2, "received_at")
-    return classify_lines(scanned).where(F.col("reason").isNull()).select(*cols)
+    return _fields(_checked(scanned).where(F.col("reason").isNull())).select(*cols)
 
 
 def rejected_lines(scanned: DataFrame) -> DataFrame:
     """Invalid lines with the first check they fail."""
     return (
-        classify_lines(scanned)
+        _checked(scanned)
         .where(F.col("reason").isNotNull())
         .select(*LINE_KEY, "value", "reason")
     )

@@ -12,6 +12,8 @@ monotone function of straight-line distance, so ranking by either agrees.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +25,24 @@ BASE_CELL_KM = 16.0
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
+def _start_size(stats, k: int) -> float:
+    """First cube side: about ``k`` stations per cube at the average density.
+
+    Stations lie on a surface, so the two largest extents of their bounding
+    box give the area they cover.  The start only saves levels; exactness
+    never depends on it.
+    """
+    if not stats.n:
+        return BASE_CELL_KM
+    extents = sorted([stats.rx or 0.0, stats.ry or 0.0, stats.rz or 0.0], reverse=True)
+    area = max(extents[0] * extents[1], 1.0)
+    guess = math.sqrt(area * max(k, 1) / stats.n)
+    size = BASE_CELL_KM
+    while size * 2 <= guess:
+        size *= 2
+    return size
+
+
 def station_positions(master: DataFrame) -> DataFrame:
     """One position per master station: its row with the smallest lat, then lon."""
     return (
@@ -41,11 +61,15 @@ def _with_xyz(df: DataFrame) -> DataFrame:
 def nearest_stations(master: DataFrame, k: int = 5) -> DataFrame:
     """For each positioned station, its ``k`` nearest others (rank, neighbor, km)."""
     pts = cut_lineage(_with_xyz(station_positions(master)))
-    total = pts.count()
+    stats = pts.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[(F.max(a) - F.min(a)).alias(f"r{a}") for a in "xyz"],
+    ).first()
+    total = stats.n
     want = min(k, max(total - 1, 0))
     results = []
     pending = pts.select("station", "x", "y", "z")
-    size = BASE_CELL_KM
+    size = _start_size(stats, want)
     while want > 0:
         last_level = size >= 2 * geo.EARTH_RADIUS_KM
         grid = pts.select(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +49,20 @@ def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
         ingest.rejected_lines(scanned).dropDuplicates(ingest.LINE_KEY),
         paths["rejects"], cluster_by=ingest.LINE_KEY,
     )
-    winners = ingest.winning_records(ingest.parse_day_records(scanned))
-    daily, hourly = ingest.fact_tables(winners)
-    storage.write_table(storage.with_year(daily), paths["daily"], "year", ["station", "read_date"])
-    storage.write_table(
-        storage.with_year(hourly), paths["hourly"], "year", ["station", "read_date", "read_hour"]
+    # Both tables come from the same winners; keep them (spilling to disk
+    # when large) instead of parsing and shuffling the lines twice.  A lost
+    # block is recomputed from lineage.
+    winners = ingest.winning_records(ingest.parse_day_records(scanned)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
+    try:
+        daily, hourly = ingest.fact_tables(winners)
+        storage.write_table(storage.with_year(daily), paths["daily"], "year", ["station", "read_date"])
+        storage.write_table(
+            storage.with_year(hourly), paths["hourly"], "year", ["station", "read_date", "read_hour"]
+        )
+    finally:
+        winners.unpersist()
     return paths
 
 

@@ -63,7 +63,7 @@ def compute_period_coverage(
             & ~F.col("station").between(start_station, end_station)
         ).select(*new.columns)
         merged = cut_lineage(new.unionByName(old))
-    storage.write_table(merged, table_path, "period", ["station"])
+    storage.write_table(merged, table_path, "period", ["station"], regroup=True)
     return new
 
 
@@ -194,7 +194,10 @@ def run_full_refresh(
         storage.write_table(quality.flag_mismatches(hourly, daily), p["error_days_miss"])
 
     def coverage_step():
-        storage.write_table(coverage.station_coverage(hourly), p["station_period_coverage"], "period", ["station"])
+        storage.write_table(
+            coverage.station_coverage(hourly), p["station_period_coverage"], "period", ["station"],
+            regroup=True,
+        )
 
     def totals_step():
         mism = spark.read.parquet(p["error_days_miss"])

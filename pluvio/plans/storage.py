@@ -28,26 +28,35 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     ``write_table`` adds its own marker after the data is in place; Spark's
     file listing skips names starting with an underscore.
     """
-    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}/_SUCCESS")
+    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
 
 
 def _mark_committed(df: DataFrame, path: str) -> None:
+    """Create the empty marker file through the Hadoop file system API."""
     spark = df.sparkSession
-    spark.range(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                cluster_by: list[str] | None = None) -> None:
+                cluster_by: list[str] | None = None, regroup: bool = False) -> None:
     """Write ``df`` as Parquet, replacing the partitions it produces.
 
-    With ``partition_by`` the rows are range-partitioned on the partition
-    column and ``cluster_by`` first, so each task writes few, sorted files and
-    row-group statistics let later range filters skip data.
+    Rows are sorted within their existing partitions (no extra shuffle) on
+    the partition column and ``cluster_by``, so each task writes one sorted
+    file per partition value and row-group statistics let later range
+    filters on those columns skip data.  ``regroup`` first gathers each
+    partition value into one task; use it only for small-grain tables whose
+    partition values each hold a bounded number of rows (such as one row per
+    station and month), never for raw facts.
     """
     w = df
     if partition_by:
         keys = [partition_by, *(cluster_by or [])]
-        w = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if regroup:
+            w = w.repartition(partition_by)
+        w = w.sortWithinPartitions(*keys)
         (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(path))
     else:
