@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pyspark import StorageLevel
+
 from pluvio.functions import geo
-from pluvio.session import cut_lineage
 
 BASE_CELL_KM = 16.0
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
@@ -60,7 +61,10 @@ def _with_xyz(df: DataFrame) -> DataFrame:
 
 def nearest_stations(master: DataFrame, k: int = 5) -> DataFrame:
     """For each positioned station, its ``k`` nearest others (rank, neighbor, km)."""
-    pts = cut_lineage(_with_xyz(station_positions(master)))
+    # One row per station: small, and kept in memory and on disk across the
+    # levels.  Lost blocks are recomputed from a lineage of at most a few
+    # levels, so no checkpoint is needed here.
+    pts = _with_xyz(station_positions(master)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = pts.agg(
         F.count(F.lit(1)).alias("n"),
         *[(F.max(a) - F.min(a)).alias(f"r{a}") for a in "xyz"],
@@ -101,14 +105,14 @@ def nearest_stations(master: DataFrame, k: int = 5) -> DataFrame:
         ok = (F.col("found") >= want) & (F.col("kth") < size)
         if last_level:
             ok = F.lit(True)
-        status = cut_lineage(
-            pending.select("station").join(kth, "station", "left").select(
-                "station", F.coalesce(ok, F.lit(False)).alias("ok")
-            )
-        )
+        status = pending.select("station").join(kth, "station", "left").select(
+            "station", F.coalesce(ok, F.lit(False)).alias("ok")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         done = status.where("ok").select("station")
-        results.append(cut_lineage(top.join(done, "station", "left_semi")))
-        pending = cut_lineage(pending.join(status.where(~F.col("ok")).select("station"), "station", "left_semi"))
+        results.append(top.join(done, "station", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
+        pending = pending.join(status.where(~F.col("ok")).select("station"), "station", "left_semi").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         if last_level or pending.limit(1).count() == 0:
             break
         size *= 2

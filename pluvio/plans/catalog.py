@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import (
-    approx, audit, coverage, dimensions, export, graph, ingest, neighbors,
+    approx, audit, coverage, dimensions, export, graph, imputation, ingest, neighbors,
     quality, stations, totals,
 )
 from pluvio.plans import load, refresh, storage
@@ -436,3 +436,7 @@ def run_full_refresh(spark: SparkSession, d: str) -> DataFrame:
     )
     refresh.run_full_refresh(*args, stop_after=3)
     return refresh.run_full_refresh(*args)
+
+
+def missing_span_imputation(spark: SparkSession, d: str) -> DataFrame:
+    return imputation.missing_span_imputation(_hourly(spark, d), _daily(spark, d), station_master(spark, d))

@@ -174,3 +174,41 @@ def test_partitioned_write_reads_back_and_replaces(spark):
     load.load_observation_files(tables.gauge_lines(spark, d), out)
     assert sorted(load.partition_counts(spark, paths).collect()) == before
     assert storage.is_complete(spark, paths["daily"])
+
+
+def test_imputation_matches_hand_computation(spark):
+    from pluvio.operators import imputation
+
+    # Made-up gauges: A has a missing span 0300-0500; B and C report nearby.
+    hourly = spark.createDataFrame(
+        [
+            ("000001", "00", "HI", dt.date(2007, 1, 1), 300, 99999, "[", " ", "2007-01"),
+            ("000001", "00", "HI", dt.date(2007, 1, 1), 500, 99999, "]", " ", "2007-01"),
+            ("000002", "00", "HI", dt.date(2007, 1, 1), 300, 10, " ", " ", "2007-01"),
+            ("000002", "00", "HI", dt.date(2007, 1, 1), 400, 20, " ", "Q", "2007-01"),
+            ("000003", "00", "HT", dt.date(2007, 1, 1), 300, 254, " ", " ", "2007-01"),
+            ("000003", "00", "HT", dt.date(2007, 1, 1), 500, 127, " ", " ", "2007-01"),
+        ],
+        "station string, state_code string, units string, read_date date, read_hour int, "
+        "amount int, flag1 string, flag2 string, period string",
+    )
+    daily = hourly.select("station", "period").distinct()
+    master = spark.createDataFrame(
+        [("000001", 35.0, -100.0), ("000002", 35.0, -100.1), ("000003", 35.0, -100.3)],
+        "station string, lat double, lon double",
+    )
+    out = {r.read_hour: r for r in imputation.missing_span_imputation(hourly, daily, master).collect()}
+    assert sorted(out) == [300, 400, 500]
+
+    def km(lon):
+        p = math.radians(35.0)
+        a = math.cos(p) ** 2 * math.sin(math.radians(lon + 100.0) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(a))
+
+    wb, wc = 1 / km(-100.1) ** 2, 1 / km(-100.3) ** 2
+    # 0300: B read 10, C read 254 tenths of a millimetre = 100 hundredths of an inch.
+    assert math.isclose(out[300].est_amount, (10 * wb + 100 * wc) / (wb + wc), rel_tol=1e-9)
+    # 0400: B's reading is unusable, so only C counts, and C has no row (dry): 0.
+    assert out[400].est_amount == 0 and out[400].neighbors_used == 1
+    # 0500: B has no row (dry), C read 127 tenths = 50 hundredths.
+    assert math.isclose(out[500].est_amount, (0 * wb + 50 * wc) / (wb + wc), rel_tol=1e-9)
