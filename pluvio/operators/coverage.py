@@ -50,18 +50,25 @@ def _t(date_col: str, hour_col: str) -> Column:
 
 
 def distinct_marker_rows(hourly: DataFrame) -> DataFrame:
-    """Hourly rows distinct on station, date, hour and flags, with the month's
-    units and the smallest amount of each, plus opener/closer/unusable tags.
+    """Hourly rows distinct on station, date, hour and flags, with the smallest
+    amount of each, plus opener/closer/unusable tags.
+
+    Only whether the smallest units value is ``HI`` matters, so units travel
+    as two booleans (some value below ``HI``, some value equal to it), which
+    keeps the de-duplication a hash aggregation with map-side partials.
 
     The station-month is repartitioned once here; everything downstream keeps
     this partitioning.
     """
     rows = hourly.groupBy(*ROW_KEY).agg(
-        F.min("units").alias("units"), F.min("amount").alias("amount")
+        F.max(F.col("units") < "HI").alias("below_hi"),
+        F.max(F.col("units") == "HI").alias("is_hi"),
+        F.min("amount").alias("amount"),
     )
     return rows.repartition(*M).select(
         *ROW_KEY,
-        "units",
+        "below_hi",
+        "is_hi",
         "amount",
         F.col("flag1").isin(*flags.OPENERS).alias("is_open"),
         F.col("flag1").isin(*flags.CLOSERS).alias("is_close"),
@@ -92,7 +99,8 @@ def _segment_summary(seg: DataFrame) -> DataFrame:
         F.count(
             F.when(F.col("is_unusable") & ~F.col("is_open") & ~F.col("is_close"), 1)
         ).alias("unusable_hours"),
-        F.min("units").alias("units_min"),
+        F.max("below_hi").alias("below_hi"),
+        F.max("is_hi").alias("is_hi"),
     )
 
 
@@ -122,7 +130,8 @@ def flag_intervals_from(seg: DataFrame) -> DataFrame:
         F.col("o.flag1").alias("opener"),
         F.col("c.amount").alias("close_amount"),
         "unusable_hours",
-        "units_min",
+        "below_hi",
+        "is_hi",
         F.col("o").isNotNull().alias("has_open"),
         F.col("c").isNotNull().alias("has_close"),
     )
@@ -140,6 +149,12 @@ def flag_intervals(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _hi_first(below_hi: Column, is_hi: Column) -> Column:
+    """True when the smallest units value is ``HI``: nothing sorts below it
+    and some value equals it."""
+    return ~F.coalesce(below_hi, F.lit(False)) & F.coalesce(is_hi, F.lit(False))
+
+
 def month_hours(period: Column) -> Column:
     """Hours in the calendar month of a ``YYYY-MM`` period."""
     first = F.try_to_date(F.concat(period, F.lit("-01")), "yyyy-MM-dd")
@@ -153,7 +168,7 @@ def _month_scores(hourly: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(F.col("charged"), F.col("length_hours"))), F.lit(0))
             + F.sum("unusable_hours")
         ).cast("long").alias("missing_hours"),
-        F.min("units_min").alias("units_min"),
+        _hi_first(F.max("below_hi"), F.max("is_hi")).alias("min_is_hi"),
     )
 
 
@@ -185,7 +200,7 @@ def station_coverage(hourly: DataFrame) -> DataFrame:
         .when(F.col("missing_hours") == hours, "M")
         .otherwise("P")
         .alias("cov_flag"),
-        F.when(F.col("units_min") == "HI", 1).otherwise(2).alias("units_flag"),
+        F.when(F.col("min_is_hi"), 1).otherwise(2).alias("units_flag"),
     )
 
 

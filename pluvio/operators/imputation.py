@@ -30,14 +30,18 @@ MIN_DISTANCE_KM = 1.0
 
 def missing_span_hours(hourly: DataFrame) -> DataFrame:
     """One row per hour inside a charged span: station, period, date, hour,
-    and the station-month's units."""
+    and the station-month's units (``HI`` when its smallest units value is
+    ``HI``, else ``HT``)."""
     iv = coverage.flag_intervals_from(coverage.segmented_rows(hourly)).where(
         F.col("charged") & F.col("length_hours").isNotNull()
     )
     start = F.unix_date("open_date").cast("long") * 24 + F.floor(F.col("open_hour") / 100)
     end = F.unix_date("close_date").cast("long") * 24 + F.floor(F.col("close_hour") / 100)
+    units = F.when(
+        ~F.coalesce(F.col("below_hi"), F.lit(False)) & F.coalesce(F.col("is_hi"), F.lit(False)), "HI"
+    ).otherwise("HT")
     hours = iv.select(
-        "station", "period", F.col("units_min").alias("units"),
+        "station", "period", units.alias("units"),
         F.explode(F.sequence(start, end)).alias("abs_hour"),
     )
     return hours.select(
