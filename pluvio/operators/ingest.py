@@ -56,16 +56,17 @@ def spread(df: DataFrame) -> DataFrame:
 def scan_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Non-blank lines with one trailing carriage return removed.
 
-    ``dedupe`` keeps each ``(file_name, line_no)`` once; rows sharing that key
-    are copies of one delivered line, such as a file landed twice.  Without
-    it the scan is spread over the cores before parsing.
+    ``dedupe`` keeps each ``(file_name, line_no)`` once.  Rows sharing that
+    key are exact copies of one delivered line (a file landed twice), so a
+    plain ``distinct`` does it as a hash aggregation with map-side partials.
+    Without it the scan is spread over the cores before parsing.
     """
     if not dedupe:
         lines = spread(lines)
     out = lines.select(*LINE_KEY, *(["received_at"] if "received_at" in lines.columns else []),
                        _strip_cr(F.col("value")).alias("value"))
     out = out.where(~F.col("value").rlike(r"^\s*$"))
-    return out.dropDuplicates(LINE_KEY) if dedupe else out
+    return out.distinct() if dedupe else out
 
 
 def _checked(scanned: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ MASTER_COLUMNS = [
 
 def station_lines_scan(lines: DataFrame) -> DataFrame:
     """Non-blank history lines, each ``(file_name, line_no)`` once."""
-    return lines.where(~F.col("value").rlike(r"^\s*$")).dropDuplicates(LINE_KEY)
+    return lines.where(~F.col("value").rlike(r"^\s*$")).distinct()
 
 
 def _raw_fields(lines: DataFrame) -> DataFrame:

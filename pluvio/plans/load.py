@@ -46,7 +46,7 @@ def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     scanned = ingest.scan_lines(lines, dedupe=False)
     paths = {name: f"{out_dir}/{name}" for name in ("daily", "hourly", "rejects")}
     storage.write_table(
-        ingest.rejected_lines(scanned).dropDuplicates(ingest.LINE_KEY),
+        ingest.rejected_lines(scanned).distinct(),
         paths["rejects"], cluster_by=ingest.LINE_KEY,
     )
     # Both tables come from the same winners; keep them (spilling to disk
@@ -211,7 +211,7 @@ class IncrementalLoad:
         st = self.spark.read.parquet(*folders)
         rejects = st.where(F.col("reason").isNotNull()).select(
             *ingest.LINE_KEY, "value", "reason"
-        ).dropDuplicates(ingest.LINE_KEY)
+        ).distinct()
         winners = ingest.winning_records(st.where(F.col("reason").isNull()))
         daily, hourly = ingest.fact_tables(winners)
         return daily, hourly, rejects

@@ -173,7 +173,7 @@ def run_full_refresh(
 
     def rejects():
         storage.write_table(
-            ingest.rejected_lines(scanned).dropDuplicates(ingest.LINE_KEY), p["rejects"]
+            ingest.rejected_lines(scanned).distinct(), p["rejects"]
         )
 
     if not (step(("daily", "hourly"), facts) and step(("rejects",), rejects)):
