@@ -24,8 +24,7 @@ def read_text_files(
     files = (
         spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time")

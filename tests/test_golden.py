@@ -131,6 +131,7 @@ def test_spans(facts):
 
 
 def test_rejects_first_reason(spark):
+    # Deliberately corrupted lines, made up for the test from one good line.
     good = "HPD01000100HPCPHI20070100050030300 00010  0400 00025  2500 00035  "
     rows = [
         ("f.txt", 1, good),

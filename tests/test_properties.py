@@ -212,3 +212,20 @@ def test_imputation_matches_hand_computation(spark):
     assert out[400].est_amount == 0 and out[400].neighbors_used == 1
     # 0500: B has no row (dry), C read 127 tenths = 50 hundredths.
     assert math.isclose(out[500].est_amount, (0 * wb + 50 * wc) / (wb + wc), rel_tol=1e-9)
+
+
+def test_delivered_text_files_read_with_line_numbers(spark, tmp_path):
+    from pluvio.sources import files
+
+    # Made-up delivered files: a yearly file with CRLF endings and a blank
+    # line, and a monthly file; a .csv file in the folder is ignored.
+    good = "HPD01000100HPCPHI20070100050030300 00010  0400 00025  2500 00035  "
+    (tmp_path / "2007.txt").write_bytes((good + "\r\n\r\n" + good.replace("0005", "0006") + "\r\n").encode())
+    (tmp_path / "3240feb2008.dat").write_text(good.replace("200701", "200802") + "\n")
+    (tmp_path / "notes.csv").write_text("not,a,line\n")
+    lines = files.read_text_files(spark, str(tmp_path))
+    scanned = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.value for r in ingest.scan_lines(lines).collect()}
+    assert sorted(scanned) == [("2007.txt", 1), ("2007.txt", 3), ("3240feb2008.dat", 1)]
+    assert all(not v.endswith("\r") for v in scanned.values())
+    records = ingest.parse_day_records(ingest.scan_lines(lines, dedupe=False))
+    assert sorted(r.read_date.isoformat() for r in records.collect()) == ["2007-01-05", "2007-01-06", "2008-02-05"]
