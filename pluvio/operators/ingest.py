@@ -98,6 +98,24 @@ def _fields(valid: DataFrame, guard=None) -> DataFrame:
     )
 
 
+def checked_lines(scanned: DataFrame) -> DataFrame:
+    """Lines with ``n``, ``read_date`` and ``reason`` (NULL when valid)."""
+    return _checked(scanned)
+
+
+def records_from_checked(checked: DataFrame) -> DataFrame:
+    """Typed records of the valid lines among already checked lines."""
+    cols = [*LINE_KEY, "station", "state_code", "units", "read_date", "n", "groups"]
+    if "received_at" in checked.columns:
+        cols.insert(2, "received_at")
+    return _fields(checked.where(F.col("reason").isNull())).select(*cols)
+
+
+def rejects_from_checked(checked: DataFrame) -> DataFrame:
+    """Invalid lines with their reason, each line once."""
+    return checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "value", "reason").distinct()
+
+
 def classify_lines(scanned: DataFrame) -> DataFrame:
     """Every line with ``n``, ``read_date``, ``reason`` and, for valid lines,
     ``station``, ``state_code``, ``units`` and ``groups``."""
@@ -110,10 +128,7 @@ def parse_day_records(scanned: DataFrame) -> DataFrame:
     The fields are built after the validity filter, so each line is checked
     once and only valid lines are unpacked.
     """
-    cols = [*LINE_KEY, "station", "state_code", "units", "read_date", "n", "groups"]
-    if "received_at" in scanned.columns:
-        cols.insert(2, "received_at")
-    return _fields(_checked(scanned).where(F.col("reason").isNull())).select(*cols)
+    return records_from_checked(_checked(scanned))
 
 
 def rejected_lines(scanned: DataFrame) -> DataFrame:

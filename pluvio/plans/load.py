@@ -43,16 +43,15 @@ def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     Tables: ``daily`` and ``hourly`` (partitioned by year) and ``rejects``.
     Running it again over the same lines rewrites the same partitions.
     """
-    scanned = ingest.scan_lines(lines, dedupe=False)
     paths = {name: f"{out_dir}/{name}" for name in ("daily", "hourly", "rejects")}
-    storage.write_table(
-        ingest.rejected_lines(scanned).distinct(),
-        paths["rejects"], cluster_by=ingest.LINE_KEY,
+    # Every line is checked once: the checked lines feed the quarantine and
+    # the winners, and the winners feed both fact tables.  Both are kept in
+    # memory, spilling to disk; a lost block is recomputed from lineage.
+    checked = ingest.checked_lines(ingest.scan_lines(lines, dedupe=False)).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    # Both tables come from the same winners; keep them (spilling to disk
-    # when large) instead of parsing and shuffling the lines twice.  A lost
-    # block is recomputed from lineage.
-    winners = ingest.winning_records(ingest.parse_day_records(scanned)).persist(
+    storage.write_table(ingest.rejects_from_checked(checked), paths["rejects"], cluster_by=ingest.LINE_KEY)
+    winners = ingest.winning_records(ingest.records_from_checked(checked)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -63,6 +62,7 @@ def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
         )
     finally:
         winners.unpersist()
+        checked.unpersist()
     return paths
 
 

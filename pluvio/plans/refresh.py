@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,26 +164,29 @@ def run_full_refresh(
         ran += 1
         return True
 
-    scanned = ingest.scan_lines(lines, dedupe=False)
+    # Lines are checked once for the facts, the quarantine and the audit; the
+    # result is kept in memory, spilling to disk, while those steps run.
+    checked = ingest.checked_lines(ingest.scan_lines(lines, dedupe=False)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
 
     def facts():
-        winners = ingest.winning_records(ingest.parse_day_records(scanned))
+        winners = ingest.winning_records(ingest.records_from_checked(checked))
         md, mh = load.merge_resent(winners, hourly_obs, daily_obs)
         storage.write_table(storage.with_year(md), p["daily"], "year", ["station", "read_date"])
         storage.write_table(storage.with_year(mh), p["hourly"], "year", ["station", "read_date", "read_hour"])
 
     def rejects():
-        storage.write_table(
-            ingest.rejected_lines(scanned).distinct(), p["rejects"]
-        )
+        storage.write_table(ingest.rejects_from_checked(checked), p["rejects"])
 
     if not (step(("daily", "hourly"), facts) and step(("rejects",), rejects)):
+        checked.unpersist()
         return None
     daily = spark.read.parquet(p["daily"]).select(*ingest.DAILY_COLUMNS)
     hourly = spark.read.parquet(p["hourly"]).select(*ingest.HOURLY_COLUMNS)
 
     def audit_step():
-        storage.write_table(audit.audit_load_counts(ingest.scan_lines(lines), daily, hourly), p["audit"])
+        storage.write_table(audit.audit_from_checked(checked, daily, hourly), p["audit"])
 
     def station_step():
         load_station_master(spark, station_lines, stations.observed_stations(daily), d)
@@ -214,7 +218,9 @@ def run_full_refresh(
     ]
     for names, fn in steps:
         if not step(names, fn):
+            checked.unpersist()
             return None
+    checked.unpersist()
     counts = [
         spark.read.parquet(p[name]).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")

@@ -229,3 +229,44 @@ def test_delivered_text_files_read_with_line_numbers(spark, tmp_path):
     assert all(not v.endswith("\r") for v in scanned.values())
     records = ingest.parse_day_records(ingest.scan_lines(lines, dedupe=False))
     assert sorted(r.read_date.isoformat() for r in records.collect()) == ["2007-01-05", "2007-01-06", "2008-02-05"]
+
+
+def test_full_refresh_counts_and_resume(spark):
+    from pluvio.operators import coverage, quality, stations, totals
+    from pluvio.plans import refresh
+
+    d = support.data_dir(SMALL)
+    args = (
+        tables.gauge_lines(spark, d), tables.station_lines(spark, d),
+        tables.hourly_obs(spark, d), tables.daily_obs(spark, d),
+    )
+    resumed_dir = new_run_dir(spark, "test-refresh-resumed")
+    assert refresh.run_full_refresh(spark, *args, resumed_dir, stop_after=2) is None
+    resumed = {r.table_name: r.row_count for r in refresh.run_full_refresh(spark, *args, resumed_dir).collect()}
+    straight = {
+        r.table_name: r.row_count
+        for r in refresh.run_full_refresh(spark, *args, new_run_dir(spark, "test-refresh")).collect()
+    }
+    assert resumed == straight
+
+    lines, station_lines, hourly_obs, daily_obs = args
+    winners = ingest.winning_records(ingest.parse_day_records(ingest.scan_lines(lines)))
+    daily, hourly = load.merge_resent(winners, hourly_obs, daily_obs)
+    daily = daily.drop("source")
+    mism = quality.flag_mismatches(hourly, daily)
+    repaired = quality.repair_daily_flags(daily, mism)
+    hist = stations.station_history(station_lines)
+    expected = {
+        "hourly": hourly.count(),
+        "daily": daily.count(),
+        "rejects": ingest.rejected_lines(ingest.scan_lines(lines)).count(),
+        "station_hist": hist.count(),
+        "station": stations.station_master(hist, stations.observed_stations(daily)).count(),
+        "date": dimensions.date_dimension_over(refresh.fact_span(daily)).count(),
+        "state": 53,
+        "error_days_miss": mism.count(),
+        "station_period_coverage": coverage.station_coverage(hourly).count(),
+        "station_period_d": totals.complete_months_daily(repaired).count(),
+        "station_period_h": totals.complete_months_hourly(hourly).count(),
+    }
+    assert straight == expected
