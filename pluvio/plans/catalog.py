@@ -8,6 +8,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,12 @@ def write_partitioned_tables(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_resent_observations(spark: SparkSession, d: str) -> DataFrame:
-    md, mh = load.merge_resent(_winners(spark, d), _hourly(spark, d), _daily(spark, d))
-    paths = load.write_merged(md, mh, new_run_dir(spark, "merge"))
+    winners = _winners(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        md, mh = load.merge_resent(winners, _hourly(spark, d), _daily(spark, d))
+        paths = load.write_merged(md, mh, new_run_dir(spark, "merge"))
+    finally:
+        winners.unpersist()
     return spark.read.parquet(paths["daily"]).select(*load.MERGED_DAILY_COLUMNS)
 
 
