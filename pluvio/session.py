@@ -44,3 +44,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Unlike a checkpoint the table is columnar and compressed, so it suits
+    intermediate results that several later steps read in part.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
