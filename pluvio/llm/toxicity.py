@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pluvio.sources.tables import read_table
 
 LABELLED = 12_000
-VOTERS = 300
+VOTERS = 600
 BEGINNINGS = (4, 5, 6)
 THRESHOLD = 0.7
 _MARKS = string.punctuation + "¿¡«»„“”‘’…"
