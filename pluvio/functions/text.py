@@ -28,12 +28,6 @@ def to_double(c: Column) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
-def to_int(c: Column) -> Column:
-    """Sign and digits only (``'1.0'`` is NULL); otherwise NULL."""
-    t = clean_str(c)
-    return F.when(t.rlike(_INTEGER), t.try_cast("int"))
-
-
 def to_date8(c: Column) -> Column:
     """Eight digits ``yyyyMMdd`` forming a real date from year 1; otherwise NULL."""
     t = clean_str(c)

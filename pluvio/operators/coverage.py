@@ -9,10 +9,11 @@ charged as missing when the closer is ``]`` or ``}``, or ``A`` with flag2
 ``Q``.  Unusable hours (flag2 ``Q``/``q``) that are neither openers nor closers
 add one hour each, even inside a charged span.
 
-A station-month holds at most 744 distinct hours, so the window partitions are
-small and bounded.  Rows are de-duplicated with map-side partial aggregation
-before the one exchange on ``(station, period)``; every later window and
-aggregate reuses that partitioning.
+Only markers and unusable hours cross the one exchange on ``(station, period)``;
+every later window and aggregate reuses that partitioning.  The months
+themselves and their units come from a partial aggregation over all rows.  A
+station-month holds at most 744 distinct hours, so the window partitions are
+small and bounded.
 """
 
 from __future__ import annotations
@@ -41,39 +42,27 @@ def _earliest(*cols: str) -> Column:
     return F.struct(*parts)
 
 
-def _t(date_col: str, hour_col: str) -> Column:
-    """Hours since the month start: days times 24 plus the hour of day."""
-    return (
-        F.datediff(F.col(date_col), F.trunc(F.col(date_col), "month")) * 24
-        + F.floor(F.col(hour_col) / 100)
-    ).cast("long")
+def _is_in(column: str, values: tuple[str, ...]) -> Column:
+    """Whether a flag is one of ``values``; a missing flag is none of them."""
+    return F.coalesce(F.col(column).isin(*values), F.lit(False))
 
 
 def distinct_marker_rows(hourly: DataFrame) -> DataFrame:
-    """Hourly rows distinct on station, date, hour and flags, with the smallest
-    amount of each, plus opener/closer/unusable tags.
-
-    Only whether the smallest units value is ``HI`` matters, so units travel
-    as two booleans (some value below ``HI``, some value equal to it), which
-    keeps the de-duplication a hash aggregation with map-side partials.
+    """Openers, closers and unusable hours, distinct on station, date, hour and
+    flags, with the smallest amount of each and tags for the three kinds.
 
-    The station-month is repartitioned once here; everything downstream keeps
-    this partitioning.
+    All other readings are dropped before the exchange; they are the bulk of
+    the table and take part in no span.
     """
-    rows = hourly.groupBy(*ROW_KEY).agg(
-        F.max(F.col("units") < "HI").alias("below_hi"),
-        F.max(F.col("units") == "HI").alias("is_hi"),
-        F.min("amount").alias("amount"),
-    )
-    return rows.repartition(*M).select(
+    tagged = hourly.select(
         *ROW_KEY,
-        "below_hi",
-        "is_hi",
         "amount",
-        F.col("flag1").isin(*flags.OPENERS).alias("is_open"),
-        F.col("flag1").isin(*flags.CLOSERS).alias("is_close"),
-        F.col("flag2").isin(*flags.UNUSABLE_FLAG2).alias("is_unusable"),
-    )
+        _is_in("flag1", flags.OPENERS).alias("is_open"),
+        _is_in("flag1", flags.CLOSERS).alias("is_close"),
+        _is_in("flag2", flags.UNUSABLE_FLAG2).alias("is_unusable"),
+    ).where(F.col("is_open") | F.col("is_close") | F.col("is_unusable"))
+    tags = ["is_open", "is_close", "is_unusable"]
+    return tagged.repartition(*M).groupBy(*ROW_KEY, *tags).agg(F.min("amount").alias("amount"))
 
 
 def segmented_rows(hourly: DataFrame) -> DataFrame:
@@ -99,8 +88,6 @@ def _segment_summary(seg: DataFrame) -> DataFrame:
         F.count(
             F.when(F.col("is_unusable") & ~F.col("is_open") & ~F.col("is_close"), 1)
         ).alias("unusable_hours"),
-        F.max("below_hi").alias("below_hi"),
-        F.max("is_hi").alias("is_hi"),
     )
 
 
@@ -116,7 +103,7 @@ def flag_intervals_from(seg: DataFrame) -> DataFrame:
     )
     charged = both & (
         F.col("c.flag1").isin("]", "}")
-        | ((F.col("c.flag1") == "A") & (F.col("c.flag2") == "Q"))
+        | ((F.col("c.flag1") == "A") & F.col("c.flag2").eqNullSafe(F.lit("Q")))
     )
     return s.select(
         *SEGMENT_KEY,
@@ -126,12 +113,10 @@ def flag_intervals_from(seg: DataFrame) -> DataFrame:
         F.col("c.read_hour").alias("close_hour"),
         F.col("c.flag1").alias("closer"),
         length.cast("long").alias("length_hours"),
-        charged.alias("charged"),
+        F.coalesce(charged, F.lit(False)).alias("charged"),
         F.col("o.flag1").alias("opener"),
         F.col("c.amount").alias("close_amount"),
         "unusable_hours",
-        "below_hi",
-        "is_hi",
         F.col("o").isNotNull().alias("has_open"),
         F.col("c").isNotNull().alias("has_close"),
     )
@@ -162,13 +147,18 @@ def month_hours(period: Column) -> Column:
 
 
 def _month_scores(hourly: DataFrame) -> DataFrame:
-    iv = flag_intervals_from(segmented_rows(hourly))
-    return iv.groupBy(*M).agg(
+    months = hourly.groupBy(*M).agg(
+        _hi_first(F.max(F.col("units") < "HI"), F.max(F.col("units") == "HI")).alias("min_is_hi")
+    )
+    spans = flag_intervals_from(segmented_rows(hourly)).groupBy(*M).agg(
         (
             F.coalesce(F.sum(F.when(F.col("charged"), F.col("length_hours"))), F.lit(0))
             + F.sum("unusable_hours")
-        ).cast("long").alias("missing_hours"),
-        _hi_first(F.max("below_hi"), F.max("is_hi")).alias("min_is_hi"),
+        ).cast("long").alias("missing_hours")
+    ).toDF("of_station", "of_period", "missing_hours")
+    same = (F.col("station") == F.col("of_station")) & F.col("period").eqNullSafe(F.col("of_period"))
+    return months.join(spans, same, "left").select(
+        *M, F.coalesce("missing_hours", F.lit(0)).cast("long").alias("missing_hours"), "min_is_hi"
     )
 
 

@@ -34,35 +34,17 @@ def _strip_cr(c):
     return F.when(c.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(c)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound; a few large, unsplittable input files would leave
-    most cores idle.  Inputs that already have enough splits are returned
-    unchanged, so at scale this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Reading the value through a task-id test makes the projection
-        # non-deterministic, so the optimiser cannot move the line checks
-        # below the repartition, back onto the few input tasks.  Task ids are
-        # never negative, so the value is unchanged.
-        return df.repartition(cores).withColumn(
-            "value", F.when(F.spark_partition_id() >= 0, F.col("value"))
-        )
-    return df
-
-
 def scan_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Non-blank lines with one trailing carriage return removed.
 
     ``dedupe`` keeps each ``(file_name, line_no)`` once.  Rows sharing that
     key are exact copies of one delivered line (a file landed twice), so a
     plain ``distinct`` does it as a hash aggregation with map-side partials.
-    Without it the scan is spread over the cores before parsing.
+    Without it the lines of a station are gathered in one task first, which
+    parses them and later picks the winner of each day in place.
     """
     if not dedupe:
-        lines = spread(lines)
+        lines = lines.repartition(layout.field(F.col("value"), layout.OBS_STATION))
     out = lines.select(*LINE_KEY, *(["received_at"] if "received_at" in lines.columns else []),
                        _strip_cr(F.col("value")).alias("value"))
     out = out.where(~F.col("value").rlike(r"^\s*$"))

@@ -59,6 +59,13 @@ def _winners(spark, d):
     return ingest.winning_records(ingest.parse_day_records(_scanned(spark, d, dedupe=False)))
 
 
+def _written(df: DataFrame, name: str, cluster_by: list[str]) -> DataFrame:
+    """Write a job's table into a fresh run folder and read it back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    storage.write_table(df, path, cluster_by=cluster_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -------------------------------------------------------------- ingestion
 
 
@@ -219,11 +226,12 @@ def carried_accumulation_days(spark: SparkSession, d: str) -> DataFrame:
 
 
 def flag_mismatches(spark: SparkSession, d: str) -> DataFrame:
-    return quality.flag_mismatches(_hourly(spark, d), _daily(spark, d))
+    found = quality.flag_mismatches(_hourly(spark, d), _daily(spark, d))
+    return _written(found, "error_days_miss", ["station", "read_date"])
 
 
 def repair_daily_flags(spark: SparkSession, d: str) -> DataFrame:
-    return _repaired_daily(spark, d)
+    return _written(_repaired_daily(spark, d), "daily_repaired", ["station", "read_date"])
 
 
 def repair_daily_error_flags(spark: SparkSession, d: str) -> DataFrame:
@@ -316,13 +324,11 @@ def hourly_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def compute_period_coverage(spark: SparkSession, d: str) -> DataFrame:
-    """Score the whole station and period range, appended twice to show that a
-    rerun replaces its rows; returns the table's rows."""
+    """Score the whole station and period range; returns the table's rows."""
     h = _hourly(spark, d)
     s1, p1, s2, p2 = _full_range(h)
     path = f"{new_run_dir(spark, 'coverage')}/station_period_coverage"
     refresh.compute_period_coverage(spark, h, path, s1, p1, s2, p2)
-    refresh.compute_period_coverage(spark, h, path, s1, p1, s2, p2)
     return spark.read.parquet(path).select(
         "station", "period", "hours", "missing_hours", "coverage", "cov_flag", "units_flag"
     )
@@ -332,19 +338,21 @@ def compute_period_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def complete_months_daily(spark: SparkSession, d: str) -> DataFrame:
-    return totals.complete_months_daily(_repaired_daily(spark, d))
+    return _written(totals.complete_months_daily(_repaired_daily(spark, d)), "station_period_d", ["station", "period"])
 
 
 def complete_months_hourly(spark: SparkSession, d: str) -> DataFrame:
-    return totals.complete_months_hourly(_hourly(spark, d))
+    return _written(totals.complete_months_hourly(_hourly(spark, d)), "station_period_h", ["station", "period"])
 
 
 def complete_years_daily(spark: SparkSession, d: str) -> DataFrame:
-    return totals.complete_years(complete_months_daily(spark, d))
+    months = totals.complete_months_daily(_repaired_daily(spark, d))
+    return _written(totals.complete_years(months), "station_year_d", ["station", "year"])
 
 
 def complete_years_hourly(spark: SparkSession, d: str) -> DataFrame:
-    return totals.complete_years(complete_months_hourly(spark, d))
+    months = totals.complete_months_hourly(_hourly(spark, d))
+    return _written(totals.complete_years(months), "station_year_h", ["station", "year"])
 
 
 def total_complete_periods(spark: SparkSession, d: str) -> DataFrame:
@@ -355,7 +363,7 @@ def total_complete_periods(spark: SparkSession, d: str) -> DataFrame:
 
 
 def state_monthly_totals(spark: SparkSession, d: str) -> DataFrame:
-    return totals.state_monthly_totals(complete_months_hourly(spark, d))
+    return totals.state_monthly_totals(totals.complete_months_hourly(_hourly(spark, d)))
 
 
 def station_month_summary(spark: SparkSession, d: str) -> DataFrame:

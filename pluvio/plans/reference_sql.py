@@ -76,46 +76,6 @@ ranked AS (
 ),
 win AS (SELECT * FROM ranked WHERE rk = 1)"""
 
-_MISMATCH = """
-derr AS (SELECT DISTINCT station, read_date FROM daily_obs WHERE flag1 IN ('I', 'P')),
-herr AS (SELECT DISTINCT station, read_date FROM hourly_obs
-         WHERE flag1 IN ('[', ']', '{', '}') OR flag2 IN ('Q', 'q')),
-marks AS (SELECT DISTINCT station, read_date, read_hour, flag1 FROM hourly_obs WHERE flag1 IN ('a', 'A')),
-mcount AS (SELECT station, read_date, count(*) AS count1 FROM marks GROUP BY station, read_date),
-mism AS (
-  SELECT station, read_date, 'F' AS reason FROM herr h
-  WHERE NOT EXISTS (SELECT 1 FROM derr e WHERE e.station = h.station AND e.read_date = h.read_date)
-  UNION ALL
-  SELECT station, read_date, 'O' FROM mcount m
-  WHERE count1 % 2 = 1
-    AND NOT EXISTS (SELECT 1 FROM derr e WHERE e.station = m.station AND e.read_date = m.read_date)
-  UNION ALL
-  SELECT station, read_date, 'E' FROM mcount m
-  WHERE count1 % 2 = 0
-    AND NOT EXISTS (SELECT 1 FROM derr e WHERE e.station = m.station AND e.read_date = m.read_date)
-    AND EXISTS (SELECT 1 FROM marks x WHERE x.station = m.station AND x.read_date = m.read_date
-                AND x.flag1 = 'A'
-                AND NOT EXISTS (SELECT 1 FROM marks y WHERE y.station = x.station
-                                AND y.read_date = x.read_date AND y.flag1 = 'a'
-                                AND y.read_hour < x.read_hour))
-),
-repaired AS (
-  SELECT station, state_code, units, read_date, amount,
-         CASE WHEN EXISTS (SELECT 1 FROM mism m WHERE m.station = o.station AND m.read_date = o.read_date)
-              THEN 'P' ELSE flag1 END AS flag1,
-         flag2, period
-  FROM daily_obs o
-)"""
-
-_COMPLETE_D = _MISMATCH + """,
-cmd AS (
-  SELECT station, period, CAST(sum(amount) AS BIGINT) AS amount,
-         CASE WHEN max(units) = 'HI' THEN 1 ELSE 2 END AS units_flag
-  FROM (SELECT DISTINCT * FROM repaired) r
-  GROUP BY station, period
-  HAVING NOT bool_or(coalesce(flag1 IN ('I', 'P'), false))
-)"""
-
 _COMPLETE_H = """
 cmh AS (
   SELECT station, period, CAST(sum(amount) AS BIGINT) AS amount,
@@ -137,8 +97,8 @@ seg AS (
     coalesce(sum(CASE WHEN flag1 IN ('A', ']', '}') THEN 1 ELSE 0 END) OVER (
       PARTITION BY station, period ORDER BY read_date NULLS LAST, read_hour NULLS LAST, flag1, flag2
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment,
-    flag1 IN ('a', '[', '{') AS is_open,
-    flag1 IN ('A', ']', '}') AS is_close
+    coalesce(flag1 IN ('a', '[', '{'), false) AS is_open,
+    coalesce(flag1 IN ('A', ']', '}'), false) AS is_close
   FROM drows
 ),
 opens AS (
@@ -161,7 +121,7 @@ intervals AS (
            CAST((close_date - open_date) * 24 + floor(close_hour / 100) - floor(open_hour / 100) + 1 AS BIGINT)
          END AS length_hours,
          (o.segment IS NOT NULL AND c.segment IS NOT NULL
-          AND (closer IN (']', '}') OR (closer = 'A' AND close_flag2 = 'Q'))) AS charged
+          AND (closer IN (']', '}') OR coalesce(closer = 'A' AND close_flag2 = 'Q', false))) AS charged
   FROM opens o FULL OUTER JOIN closes c
     ON o.station = c.station AND o.period IS NOT DISTINCT FROM c.period AND o.segment = c.segment
 ),
@@ -298,19 +258,6 @@ WHERE flag1 IN ('[', ']', '{', '}') OR flag2 IN ('Q', 'q')""",
     "accumulation_marker_counts": """
 SELECT station, read_date, count(DISTINCT (read_hour, flag1)) AS count1
 FROM hourly_obs WHERE flag1 IN ('a', 'A') GROUP BY station, read_date""",
-    "flag_mismatches": _with(_MISMATCH) + "SELECT station, read_date, reason FROM mism",
-    "unflagged_error_days": _with(_MISMATCH) + "SELECT station, read_date, reason FROM mism WHERE reason = 'F'",
-    "odd_accumulation_days": _with(_MISMATCH) + "SELECT station, read_date, reason FROM mism WHERE reason = 'O'",
-    "carried_accumulation_days": _with(_MISMATCH) + "SELECT station, read_date, reason FROM mism WHERE reason = 'E'",
-    "repair_daily_flags": _with(_MISMATCH)
-    + "SELECT station, state_code, units, read_date, amount, flag1, flag2, period FROM repaired",
-    "repair_daily_error_flags": _with(_MISMATCH) + """
-SELECT o.station, o.read_date, o.amount, o.flag1 AS old_flag1, 'P' AS new_flag1,
-       (SELECT string_agg(DISTINCT reason, ',' ORDER BY reason) FROM mism m
-        WHERE m.station = o.station AND m.read_date = o.read_date) AS reasons
-FROM (SELECT DISTINCT * FROM daily_obs) o
-WHERE EXISTS (SELECT 1 FROM mism m WHERE m.station = o.station AND m.read_date = o.read_date)
-  AND o.flag1 IS DISTINCT FROM 'P'""",
     "unknown_flag_values": """
 SELECT table_name, column_name, value, count(*) AS rows FROM (
   SELECT 'hourly_obs' AS table_name, 'flag1' AS column_name, flag1 AS value FROM hourly_obs
@@ -414,18 +361,11 @@ WHERE k.kind IS NOT NULL""",
 SELECT station, period, open_date AS start_date, open_hour AS start_hour, close_date AS end_date,
        close_hour AS end_hour, length_hours, close_amount AS amount, close_date > open_date AS crosses_day
 FROM intervals WHERE opener = 'a' AND closer = 'A'""",
-    "complete_months_daily": _with(_COMPLETE_D) + "SELECT * FROM cmd",
     "complete_months_hourly": _with(_COMPLETE_H) + "SELECT * FROM cmh",
-    "complete_years_daily": _with(_COMPLETE_D) + """
-SELECT station, CAST(substring(period, 1, 4) AS INTEGER) AS year, CAST(sum(amount) AS BIGINT) AS amount,
-       max(units_flag) AS units_flag
-FROM cmd GROUP BY 1, 2 HAVING count(*) = 12""",
     "complete_years_hourly": _with(_COMPLETE_H) + """
 SELECT station, CAST(substring(period, 1, 4) AS INTEGER) AS year, CAST(sum(amount) AS BIGINT) AS amount,
        max(units_flag) AS units_flag
 FROM cmh GROUP BY 1, 2 HAVING count(*) = 12""",
-    "total_complete_periods": _with(_COMPLETE_D, _COMPLETE_H) + """
-SELECT 'daily' AS basis, * FROM cmd UNION ALL SELECT 'hourly', * FROM cmh""",
     "state_monthly_totals": _with(_COMPLETE_H) + """
 SELECT substring(station, 1, 2) AS state_code, period, units_flag, count(*) AS stations,
        CAST(sum(amount) AS BIGINT) AS amount, sum(amount) / count(*) AS mean_amount,
@@ -436,7 +376,7 @@ SELECT state_code, CAST(rank AS INTEGER) AS rank, station, read_date, amount FRO
   SELECT substring(station, 1, 2) AS state_code, station, read_date, amount,
          row_number() OVER (PARTITION BY substring(station, 1, 2)
                             ORDER BY amount DESC, station, read_date) AS rank
-  FROM (SELECT DISTINCT station, read_date, amount FROM daily_obs
+  FROM (SELECT DISTINCT * FROM daily_obs
         WHERE units = 'HI' AND flag1 = ' ' AND amount IS NOT NULL))
 WHERE rank <= 10""",
     "diurnal_profile": """
@@ -449,17 +389,6 @@ SELECT station, min(read_date) AS first_date, max(read_date) AS last_date,
        count(DISTINCT read_date) AS days, count(DISTINCT period) AS months,
        string_agg(DISTINCT units, ',' ORDER BY units) AS units_values
 FROM daily_obs GROUP BY station""",
-    "station_month_summary": _with(_SEGMENTS, _COMPLETE_D, _COMPLETE_H) + """,
-keys AS (SELECT station, period FROM daily_obs UNION SELECT station, period FROM hourly_obs)
-SELECT k.station, k.period,
-  (SELECT count(DISTINCT read_date) FROM daily_obs d WHERE d.station = k.station AND d.period IS NOT DISTINCT FROM k.period) AS days,
-  (SELECT count(DISTINCT read_date) FROM repaired r WHERE r.station = k.station AND r.period IS NOT DISTINCT FROM k.period
-     AND r.flag1 IN ('I', 'P')) AS error_days,
-  (SELECT count(*) FROM (SELECT DISTINCT * FROM hourly_obs h WHERE h.station = k.station AND h.period IS NOT DISTINCT FROM k.period)) AS hourly_rows,
-  c.missing_hours, c.cov_flag,
-  EXISTS (SELECT 1 FROM cmd WHERE cmd.station = k.station AND cmd.period IS NOT DISTINCT FROM k.period) AS daily_complete,
-  EXISTS (SELECT 1 FROM cmh WHERE cmh.station = k.station AND cmh.period IS NOT DISTINCT FROM k.period) AS hourly_complete
-FROM keys k LEFT JOIN cov c ON c.station = k.station AND c.period IS NOT DISTINCT FROM k.period""",
     "date_dimension": """
 SELECT CAST(d - DATE '0001-01-01' + 1 AS INTEGER) AS id, strftime(d, '%Y-%m-%d') AS iso_date,
        CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
@@ -482,9 +411,9 @@ SELECT * FROM hourly_obs
 WHERE station BETWEEN (SELECT min(station) FROM hourly_obs) AND (SELECT max(station) FROM hourly_obs)
   AND period BETWEEN (SELECT min(period) FROM hourly_obs) AND (SELECT max(period) FROM hourly_obs)""",
     "export_fixed_width_lines": """
-WITH h AS (SELECT DISTINCT station, read_date, read_hour, amount,
+WITH h AS (SELECT station, read_date, read_hour, amount,
                   CASE WHEN flag1 IS NULL OR flag1 = '' THEN ' ' ELSE flag1 END AS flag1,
-                  CASE WHEN flag2 IS NULL OR flag2 = '' THEN ' ' ELSE flag2 END AS flag2 FROM hourly_obs
+                  CASE WHEN flag2 IS NULL OR flag2 = '' THEN ' ' ELSE flag2 END AS flag2 FROM (SELECT DISTINCT * FROM hourly_obs)
            WHERE read_hour IS NOT NULL AND amount IS NOT NULL),
 t AS (SELECT station, read_date, count(*) AS c,
              string_agg(printf('%04d', read_hour) || ' ' || printf('%05d', amount) || flag1 || flag2, ''

@@ -151,7 +151,7 @@ def run_full_refresh(
     Returns one row per written table with its row count.
     """
     d = state_dir.rstrip("/")
-    p = {name: f"{d}/{name}" for name in REFRESH_TABLES + ("audit", "merge_keys")}
+    p = {name: f"{d}/{name}" for name in REFRESH_TABLES + ("audit", "daily_repaired")}
     ran = 0
 
     def step(names: tuple[str, ...], fn: Callable[[], None]) -> bool:
@@ -171,10 +171,11 @@ def run_full_refresh(
     )
 
     def facts():
-        winners = ingest.winning_records(ingest.records_from_checked(checked))
+        winners = ingest.winning_records(ingest.records_from_checked(checked)).persist(StorageLevel.MEMORY_AND_DISK)
         md, mh = load.merge_resent(winners, hourly_obs, daily_obs)
         storage.write_table(storage.with_year(md), p["daily"], "year", ["station", "read_date"])
         storage.write_table(storage.with_year(mh), p["hourly"], "year", ["station", "read_date", "read_hour"])
+        winners.unpersist()
 
     def rejects():
         storage.write_table(ingest.rejects_from_checked(checked), p["rejects"])
@@ -195,7 +196,7 @@ def run_full_refresh(
         load_calendar_and_states(spark, fact_span(daily), d)
 
     def repair_step():
-        storage.write_table(quality.flag_mismatches(hourly, daily), p["error_days_miss"])
+        repair_daily_error_flags(hourly, daily, d)
 
     def coverage_step():
         storage.write_table(
@@ -204,15 +205,14 @@ def run_full_refresh(
         )
 
     def totals_step():
-        mism = spark.read.parquet(p["error_days_miss"])
-        repaired = quality.repair_daily_flags(daily, mism)
+        repaired = spark.read.parquet(p["daily_repaired"]).select(*ingest.DAILY_COLUMNS)
         total_complete_periods(hourly, repaired, d)
 
     steps = [
         (("audit",), audit_step),
         (("station_hist", "station"), station_step),
         (("date", "state"), calendar_step),
-        (("error_days_miss",), repair_step),
+        (("error_days_miss", "daily_repaired"), repair_step),
         (("station_period_coverage",), coverage_step),
         (("station_period_d", "station_period_h"), totals_step),
     ]

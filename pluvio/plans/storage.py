@@ -28,34 +28,39 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     ``write_table`` adds its own marker after the data is in place; Spark's
     file listing skips names starting with an underscore.
     """
-    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    marker = f"{path.rstrip('/')}/{COMMIT_MARKER}"
+    if not path_exists(spark, marker):
+        return False
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getLen() > 0
 
 
-def _mark_committed(df: DataFrame, path: str) -> None:
-    """Create the empty marker file through the Hadoop file system API."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMMIT_MARKER}")
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+def _mark(df: DataFrame, path: str, state: bytes) -> None:
+    """Write the marker file; it is empty while a write is under way."""
+    context = df.sparkSession.sparkContext
+    p = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    out = p.getFileSystem(context._jsc.hadoopConfiguration()).create(p, True)
+    out.write(bytearray(state))
+    out.close()
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 cluster_by: list[str] | None = None, regroup: bool = False) -> None:
     """Write ``df`` as Parquet, replacing the partitions it produces.
 
-    Rows are sorted within their existing partitions (no extra shuffle) on
-    the partition column and ``cluster_by``, so each task writes one sorted
-    file per partition value and row-group statistics let later range
-    filters on those columns skip data.  ``regroup`` first gathers each
+    Rows are dealt by ranges of the partition column and the first column of
+    ``cluster_by`` and sorted, so the number of files follows the size of the
+    data and a later filter on those columns skips whole files.  An interrupted
+    rewrite leaves the table marked as incomplete.  ``regroup`` gathers each
     partition value into one task; use it only for small-grain tables whose
     partition values each hold a bounded number of rows (such as one row per
     station and month), never for raw facts.
     """
     w = df
     if partition_by:
+        _mark(df, path, b"")
         keys = [partition_by, *(cluster_by or [])]
-        if regroup:
-            w = w.repartition(partition_by)
+        w = w.repartition(partition_by) if regroup else w.repartitionByRange(*keys[:2])
         w = w.sortWithinPartitions(*keys)
         (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(path))
@@ -63,7 +68,7 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
         if cluster_by:
             w = df.sortWithinPartitions(*cluster_by)
         w.write.mode("overwrite").parquet(path)
-    _mark_committed(df, path)
+    _mark(df, path, b"complete")
 
 
 def with_year(df: DataFrame, date_col: str = "read_date") -> DataFrame:

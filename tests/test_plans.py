@@ -31,11 +31,13 @@ def test_no_python_evaluation(spark, name):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_coverage_shuffles_rows_twice_at_most(spark):
+def test_coverage_shuffles_marker_rows_only(spark):
     hourly = tables.hourly_obs(spark, support.data_dir("sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning", plan(coverage.flag_intervals(hourly)))) == 1
     text = plan(coverage.station_coverage(hourly))
-    # One exchange for the map-side de-duplication, one for the station-month.
-    assert len(re.findall(r"Exchange hashpartitioning", text)) <= 2
+    # The markers, and one partly aggregated row per month and task.
+    assert len(re.findall(r"Exchange hashpartitioning", text)) <= 3
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_mismatch_evidence_is_one_aggregation_per_day(spark):

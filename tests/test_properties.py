@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pluvio.operators import approx, dimensions, export, graph, ingest, neighbors
+from pluvio.operators import approx, coverage, dimensions, export, graph, ingest, neighbors
 from pluvio.plans import load, storage
 from pluvio.session import new_run_dir
 from pluvio.sources import tables
@@ -134,6 +134,26 @@ def test_identity_groups_match_union_find(spark):
     }
 
 
+def test_a_long_chain_of_identifiers_is_one_group(spark):
+    # Made-up history in which each row shares one identifier with the next.
+    rows = [(f"A{i:03}", f"N{i // 2:03}", f"G{(i + 1) // 2:03}") for i in range(300)]
+    hist = spark.createDataFrame(rows, "coop_id string, ncdcstn_id string, ghcnd_id string")
+    got = graph.station_identity_groups(hist).collect()
+    assert len(got) == 300 and {(r.group_id, r.group_size) for r in got} == {("A000", 300)}
+
+
+def test_missing_flags_are_no_markers(spark):
+    # Made-up hours: an unusable hour without flag1, and a closed accumulation without flag2.
+    day = dt.date(2001, 4, 1)
+    rows = [("010001", "HI", day, 100, 5, None, "Q"), ("010001", "HI", day, 200, 0, "a", None), ("010001", "HI", day, 400, 9, "A", None)]
+    hourly = spark.createDataFrame(
+        [(*r, "2001-04") for r in rows],
+        "station string, units string, read_date date, read_hour int, amount int, flag1 string, flag2 string, period string",
+    )
+    assert [r.missing_hours for r in coverage.missing_hours(hourly).collect()] == [1]
+    assert [(r.length_hours, r.charged) for r in coverage.flag_intervals(hourly).collect()] == [(3, False)]
+
+
 def test_approximate_quantiles_within_rank_error(spark):
     d = support.data_dir("sf0.01")
     hourly = tables.hourly_obs(spark, d)

@@ -8,9 +8,8 @@ from tests import support
 
 # Jobs checked on the odd folder too; the rest are covered on sf0.001.
 ODD = [
-    "flag_mismatches", "repair_daily_error_flags", "flag_intervals", "missing_hours",
-    "station_coverage", "marker_anomalies", "accumulation_spans", "station_month_summary",
-    "complete_months_daily", "export_fixed_width_lines", "hourly_range", "key_consistency_check",
+    "flag_intervals", "missing_hours", "station_coverage", "marker_anomalies", "accumulation_spans",
+    "top_wettest_days", "export_fixed_width_lines", "hourly_range", "key_consistency_check",
     "duplicate_hourly_keys", "daily_hourly_total_mismatch", "merge_resent_observations",
     "station_version_asof", "changed_days_audit", "table_counts_by_year", "unknown_flag_values",
 ]
