@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.lookups import with_texts
 from pluvio.llm.minhash import SHINGLE, minima, slices
 from pluvio.llm.words import mix, shingles, word_hashes
 from pluvio.operators.graph import connected_components
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = stage_table(sketches(docs), "near-sketches")
     sets = keys.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     sets = stage_table(sets, "near-sets")
-    distinct = keys.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    distinct = stage_table(keys.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "near-sketches")
     # Equal sketches go down the trees as one; the others are compared with the first.
     delegates = distinct.groupBy("sketch").agg(F.min("doc_id").alias("delegate"), F.count(F.lit(1)).alias("n"))
     twins = stage_table(
@@ -197,7 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("doc_id > delegate").select("delegate", "doc_id"),
         "near-twins",
     )
-    travelling = distinct.join(twins, "doc_id", "left_anti")
+    travelling = stage_table(distinct.join(twins, "doc_id", "left_anti"), "near-sketches")
     nodes = stage_table(small_nodes(travelling), "near-nodes")
     loose = _in_groups(
         nodes.join(travelling.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch"), _compare_sketches
@@ -216,8 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .unionAll(nodes.join(split, "doc_id", "left_semi").select("node", "doc_id"))
         .unionAll(twins.join(split, "doc_id", "left_semi").select(F.xxhash64("delegate", "doc_id").alias("node"), pair))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    links = _in_groups(groups.join(texts, "doc_id").select("node", "doc_id", "text"), _compare_sets)
+    links = _in_groups(with_texts(groups, docs).select("node", "doc_id", "text"), _compare_sets)
     joined = connected_components(links).toDF("first", "label")
     named = sets.join(joined, "first", "left").select("set_a", "set_b", F.coalesce("label", "first").alias("component"))
     return keys.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(
