@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.llm.lookups import with_texts
 from pluvio.llm.minhash import slices
 from pluvio.llm.words import span_hasher, text_bytes, word_bounds, word_hashes
 from pluvio.session import stage_table
@@ -115,7 +116,7 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     one_copy = where.groupBy("doc_id", "anchor", "packet").agg(F.min("first").alias("first"), F.max("size").alias("size"))
     runs = one_copy.groupBy("doc_id").agg(F.collect_list(F.struct("first", "size", "anchor", "packet")).alias("runs"))
-    values = stage_table(_opened(docs.select("doc_id", "text").join(runs, "doc_id"), window), "passages")
+    values = stage_table(_opened(with_texts(runs, docs), window), "passages")
     holders = values.groupBy("value").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("other"))
     shared = values.join(holders.where("other > earliest").drop("other"), "value").where("earliest < doc_id")
     single = shared.select("anchor", "packet", F.col("offset").alias("from"), (F.col("offset") + 1).alias("to"), "earliest")
