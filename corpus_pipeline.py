@@ -16,8 +16,7 @@ from pluvio.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic, by a model of the labelled documents among them."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < toxicity.THRESHOLD)
 
 

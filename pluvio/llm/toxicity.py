@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.lookups import with_texts
+from pluvio.session import stage_table
 from pluvio.sources.tables import read_table
 
 LABELLED = 12_000
@@ -80,15 +82,16 @@ def regress(hits: np.ndarray, goal: np.ndarray, penalty: float = 0.02, rounds: i
     return weights[:-1], float(weights[-1])
 
 
-def fit(labelled: DataFrame, most: int = LABELLED) -> ToxicityModel:
-    """A model from ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are left out).
+def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityModel:
+    """A model from documents (``doc_id``, ``text``) and their labels (``doc_id``,
+    ``toxic``: 0 or 1; other rows are left out).
 
-    Without toxic rows nothing is toxic.
+    Without toxic documents nothing is toxic.
     """
-    rows = labelled.select("doc_id", "text", "toxic").where("toxic IN (0, 1)")
-    size = rows.count()
+    marked = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    size = marked.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    rows = rows.where(draw * F.lit(size) < most)
+    rows = stage_table(with_texts(marked.where(draw * F.lit(size) < most), docs), "toxicity")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,8 +137,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ids."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = fit(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -21,7 +21,8 @@ def test_held_out_texts(spark):
     rows = [(i, invented(pick, i % 8 == 0), int(i % 8 == 0)) for i in range(800)]
     rows[5] = (5, rows[5][1], 1)
     rows += [(-1, None, 0), (-2, "", 0), (-3, "x", None)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     fresh = [(invented(pick, t), int(t)) for t in [True, False] * 150] + [(None, 0), ("", 0)]
     asked = spark.createDataFrame(fresh, "text string, toxic int")
     got = asked.select("toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
@@ -30,6 +31,7 @@ def test_held_out_texts(spark):
 
 
 def test_nothing_toxic_to_learn_from(spark):
-    model = toxicity.fit(spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     asked = spark.createDataFrame([("a",), (None,)], "text string")
     assert all(r[0] < 0.1 for r in asked.select(toxicity.toxicity(F.col("text"), model)).collect())
