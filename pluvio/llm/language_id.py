@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvio.llm.lookups import with_texts
 from pluvio.llm.workers import per_worker
 from pluvio.sources.tables import read_table
 
@@ -169,15 +170,16 @@ def likeliest(models: LanguageModels, nats: np.ndarray, sizes: np.ndarray) -> tu
 
 def _sample(labelled: DataFrame, salt: int, most: int) -> DataFrame:
     """About ``most`` texts of each language at most, chosen by a hash of the id."""
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    named = labelled.select("doc_id", "lang").where("lang IS NOT NULL")
+    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000)) / 1e6
-    return labelled.join(sizes, "lang").where(draw * F.col("_n") < most).drop("_n")
+    picked = named.join(sizes, "lang").where(draw * F.col("_n") < most).drop("_n")
+    return with_texts(picked, labelled).withColumn("text", F.coalesce("text", F.lit("")))
 
 
 def fit(labelled: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModels | None:
     """Models of the languages of ``labelled`` (``doc_id``, ``text``, ``lang``); none
     if no text has a letter and a language."""
-    rows = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -188,12 +190,12 @@ def fit(labelled: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModels |
                         codes, n = np.unique(grams(bare)[0], return_counts=True)
                         yield pd.DataFrame({"lang": lang, "code": codes.view(np.int64), "n": n})
 
-    counts = _sample(rows, 1, most).mapInPandas(count, "lang string, code long, n long")
+    counts = _sample(labelled, 1, most).mapInPandas(count, "lang string, code long, n long")
     table = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     if table.empty:
         return None
     models = train(table)
-    held = _sample(rows, 2, most // 5).toPandas()
+    held = _sample(labelled, 2, most // 5).toPandas()
     nats, sizes = Scorer(models).score(held.text.tolist())
     held, nats, sizes = held[sizes > 0], nats[sizes > 0], sizes[sizes > 0]
     if len(held):
