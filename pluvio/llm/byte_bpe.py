@@ -41,8 +41,10 @@ PIECE_PATTERN = (
     r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[\x00-@\[-`{-\x7f]|\Z)| ?[^%s]+|[%s]+(?![^%s])|[%s]+" % ((SPACE,) * 4)
 )
 
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
+# Tokens decoded at a time; the gather needs some 24 bytes for every byte of their text.
+DECODED_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -151,12 +153,14 @@ class Decoder:
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)))[:-1]
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and the end of each id's bytes."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.data[np.arange(total) + np.repeat(self.starts[ids] - ends + sizes, sizes)], ends
+    def decode(self, ids: np.ndarray) -> bytes:
+        parts = []
+        for at in range(0, len(ids), DECODED_AT_ONCE):
+            part = ids[at : at + DECODED_AT_ONCE]
+            sizes = self.sizes[part]
+            ends = np.cumsum(sizes)
+            parts.append(self.data[np.arange(ends[-1]) + np.repeat(self.starts[part] - ends + sizes, sizes)].tobytes())
+        return b"".join(parts)
 
 
 def encode_column(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -170,7 +174,7 @@ def encode_column(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         encoder = per_worker(("encoder", key, pattern), lambda: Encoder(ranks.value, pattern))
-        found = [encoder.encode(t or "") for t in texts.to_pylist()]
+        found = [encoder.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
 
@@ -184,11 +188,9 @@ def decode_column(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
         decoder = per_worker(("decoder", key), lambda: Decoder(ranks.value))
-        data, ends = decoder.decode(rows.flatten().to_numpy(zero_copy_only=False))
-        sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        borders = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes)))].astype(np.int64)
-        buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.concatenate(([0], rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+        return pa.array([decoder.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return decode(ids)
 
