@@ -146,10 +146,15 @@ def month_hours(period: Column) -> Column:
     return (F.dayofmonth(F.last_day(first)) * 24).cast("int")
 
 
-def _month_scores(hourly: DataFrame) -> DataFrame:
-    months = hourly.groupBy(*M).agg(
+def month_units(hourly: DataFrame) -> DataFrame:
+    """Per station-month ``min_is_hi``: whether its smallest units value is ``HI``."""
+    return hourly.groupBy(*M).agg(
         _hi_first(F.max(F.col("units") < "HI"), F.max(F.col("units") == "HI")).alias("min_is_hi")
     )
+
+
+def _month_scores(hourly: DataFrame) -> DataFrame:
+    months = month_units(hourly)
     spans = flag_intervals_from(segmented_rows(hourly)).groupBy(*M).agg(
         (
             F.coalesce(F.sum(F.when(F.col("charged"), F.col("length_hours"))), F.lit(0))

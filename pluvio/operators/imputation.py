@@ -4,7 +4,7 @@ Each charged span (see ``pluvio.operators.coverage``) is expanded into its
 hours; a span never leaves its station-month, so one span yields at most 744
 rows.  Every missing hour is paired with the station's nearest stations
 (exact k nearest, see ``pluvio.operators.neighbors``).  A neighbour takes part
-when it reported in that month and was not itself missing at that hour; in the
+when it reported in that month and was neither missing nor accumulating at that hour; in the
 sparse series an hour without a row is a dry hour, so its reading is 0.  An
 hour whose row is unusable, a span marker or an accumulated total tells
 nothing about that hour, and that neighbour is left out for it.
@@ -28,24 +28,22 @@ TENTHS_MM_PER_HUNDREDTH_INCH = 2.54
 MIN_DISTANCE_KM = 1.0
 
 
-def missing_span_hours(hourly: DataFrame) -> DataFrame:
-    """One row per hour inside a charged span: station, period, date, hour,
-    and the station-month's units (``HI`` when its smallest units value is
-    ``HI``, else ``HT``)."""
-    iv = coverage.flag_intervals_from(coverage.segmented_rows(hourly)).where(
-        F.col("charged") & F.col("length_hours").isNotNull()
-    )
+def span_hours(hourly: DataFrame) -> DataFrame:
+    """One row per hour between an opener and its closer: station, period, date,
+    hour, the station-month's units (``HI`` when its smallest units value is
+    ``HI``, else ``HT``), and whether the span is ``charged`` as missing."""
+    iv = coverage.flag_intervals_from(coverage.segmented_rows(hourly)).where(F.col("length_hours") > 0)
     start = F.unix_date("open_date").cast("long") * 24 + F.floor(F.col("open_hour") / 100)
     end = F.unix_date("close_date").cast("long") * 24 + F.floor(F.col("close_hour") / 100)
-    units = F.when(
-        ~F.coalesce(F.col("below_hi"), F.lit(False)) & F.coalesce(F.col("is_hi"), F.lit(False)), "HI"
-    ).otherwise("HT")
-    hours = iv.select(
-        "station", "period", units.alias("units"),
+    month = coverage.month_units(hourly).toDF("of_station", "of_period", "min_is_hi")
+    same = (F.col("station") == F.col("of_station")) & F.col("period").eqNullSafe(F.col("of_period"))
+    units = F.when(F.col("min_is_hi"), "HI").otherwise("HT")
+    hours = iv.join(month, same).select(
+        "station", "period", units.alias("units"), "charged",
         F.explode(F.sequence(start, end)).alias("abs_hour"),
     )
     return hours.select(
-        "station", "period", "units",
+        "station", "period", "units", "charged",
         F.date_from_unix_date(F.floor((F.col("abs_hour") - 1) / 24).cast("int")).alias("read_date"),
         (((F.col("abs_hour") - 1) % 24 + 1) * 100).cast("int").alias("read_hour"),
     ).distinct()
@@ -62,7 +60,8 @@ def _to_units(amount, from_units, to_units):
 
 def missing_span_imputation(hourly: DataFrame, daily: DataFrame, master: DataFrame, k: int = 5) -> DataFrame:
     """Estimated amount for every hour inside a charged missing span."""
-    missing = missing_span_hours(hourly)
+    spans = span_hours(hourly)
+    missing = spans.where("charged").drop("charged").distinct()
     near = neighbors.nearest_stations(master, k).select("station", "neighbor", "distance_km")
     active = (
         hourly.select(F.col("station").alias("neighbor"), "period")
@@ -82,9 +81,10 @@ def missing_span_imputation(hourly: DataFrame, daily: DataFrame, master: DataFra
             F.max(unusable).alias("unusable"),
         )
     )
-    gaps = missing.select(
+    # An accumulation tells its total only, so its hours are as unknown as missing ones.
+    gaps = spans.select(
         F.col("station").alias("neighbor"), "read_date", "read_hour", F.lit(True).alias("gap")
-    )
+    ).distinct()
     cand = (
         missing.join(near, "station")
         .join(active, ["neighbor", "period"], "left_semi")

@@ -116,6 +116,7 @@ def restart_interrupted_load(spark: SparkSession, d: str) -> DataFrame:
     load.IncrementalLoad(spark, lines, state).run(stop_after=1)
     job = load.IncrementalLoad(spark, lines, state)
     job.run()
+    job.write_facts()
     return job.ledger_view()
 
 

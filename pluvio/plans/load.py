@@ -126,6 +126,12 @@ LEDGER_COLUMNS = [
 ]
 
 
+LEDGER_SCHEMA = (
+    "file_name string, first_received timestamp_ntz, lines long, valid_lines long, "
+    "rejected_lines long, hourly_rows long, staged string"
+)
+
+
 class IncrementalLoad:
     """File-by-file load with a ledger of finished files, resumable anywhere.
 
@@ -143,11 +149,9 @@ class IncrementalLoad:
 
     def ledger(self) -> DataFrame:
         if storage.path_exists(self.spark, self.ledger_path):
-            return self.spark.read.parquet(self.ledger_path)
-        return self.spark.createDataFrame(
-            [], "file_name string, first_received timestamp_ntz, lines long, valid_lines long, "
-                "rejected_lines long, hourly_rows long, staged string"
-        )
+            # A first append that stopped early leaves a folder without data.
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def pending_files(self) -> DataFrame:
         """Delivered file names not yet in the ledger."""
@@ -216,6 +220,16 @@ class IncrementalLoad:
         daily, hourly = ingest.fact_tables(winners)
         return daily, hourly, rejects
 
+    def write_facts(self) -> dict[str, str]:
+        """Write the ``daily``, ``hourly`` and ``rejects`` tables of all files in the
+        ledger into the state folder; return their paths."""
+        paths = {name: f"{self.state_dir}/{name}" for name in ("daily", "hourly", "rejects")}
+        daily, hourly, rejects = self.facts()
+        storage.write_table(storage.with_year(daily), paths["daily"], "year", K)
+        storage.write_table(storage.with_year(hourly), paths["hourly"], "year", [*K, "read_hour"])
+        storage.write_table(rejects, paths["rejects"])
+        return paths
+
     def ledger_view(self) -> DataFrame:
         """One row per file (its latest ledger entry)."""
         led = self.ledger()

@@ -51,20 +51,26 @@ def compute_period_coverage(
     rows of the same range: the affected period partitions are rebuilt from
     the kept rows outside the station range plus the new rows, materialised
     in the checkpoint folder first so the table is never read while it is
-    being rewritten.  Returns the new rows.
+    being rewritten.  A stored month of the range that has no rows any more is
+    replaced by an empty one.  Returns the new rows.
     """
     end_station = start_station if end_station is None else end_station
     end_period = start_period if end_period is None else end_period
     rows = hourly_range(hourly, start_station, start_period, end_station, end_period)
     new = cut_lineage(coverage.station_coverage(rows))
-    merged = new
+    merged, emptied = new, []
     if storage.is_complete(spark, table_path):
-        old = spark.read.parquet(table_path).where(
+        stored = spark.read.schema(new.schema).parquet(table_path).where(
             F.col("period").between(start_period, end_period)
-            & ~F.col("station").between(start_station, end_station)
-        ).select(*new.columns)
+        )
+        old = stored.where(~F.col("station").between(start_station, end_station))
         merged = cut_lineage(new.unionByName(old))
+        # One row per calendar month at most.
+        gone = stored.select("period").distinct().join(merged, "period", "left_anti")
+        emptied = [r.period for r in gone.collect()]
     storage.write_table(merged, table_path, "period", ["station"], regroup=True)
+    for period in emptied:
+        storage.empty_partition(new, table_path, "period", period)
     return new
 
 

@@ -71,6 +71,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     _mark(df, path, b"complete")
 
 
+def empty_partition(like: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one partition of the table at ``path`` by one without rows; ``like``
+    has the columns of the table."""
+    none = like.sparkSession.createDataFrame([], like.drop(column).schema)
+    none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def with_year(df: DataFrame, date_col: str = "read_date") -> DataFrame:
     return df.withColumn("year", F.year(date_col))
 

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from pluvio.operators import approx, coverage, dimensions, export, graph, ingest, neighbors
-from pluvio.plans import load, storage
+from pluvio.plans import load, refresh, storage
 from pluvio.session import new_run_dir
 from pluvio.sources import tables
 from tests import support
@@ -59,6 +60,8 @@ def test_restart_equals_uninterrupted_load(spark):
     full = new_run_dir(spark, "test-full")
     paths = load.load_observation_files(lines, full)
     state = new_run_dir(spark, "test-incremental")
+    # What a stop within the very first ledger append leaves behind.
+    os.makedirs(f"{state}/ledger/_temporary")
     load.IncrementalLoad(spark, lines, state).run(files_per_batch=3, stop_after=2)
     # Simulate a stop after staging a batch but before its ledger rows.
     job = load.IncrementalLoad(spark, lines, state)
@@ -73,6 +76,60 @@ def test_restart_equals_uninterrupted_load(spark):
     assert rejects.count() == spark.read.parquet(paths["rejects"]).count()
     ledger = job.ledger_view()
     assert ledger.count() == lines.select("file_name").distinct().count()
+    written = job.write_facts()
+    for name in ("daily", "hourly", "rejects"):
+        assert spark.read.parquet(written[name]).count() == spark.read.parquet(paths[name]).count()
+
+
+HOURLY_SCHEMA = (
+    "station string, state_code string, units string, read_date date, read_hour int, "
+    "amount int, flag1 string, flag2 string, period string"
+)
+
+
+def test_scoring_a_range_again_drops_months_without_rows(spark):
+    # Made-up readings: station 1 in two months, station 2 in the second only.
+    rows = [
+        ("000001", "00", "HI", dt.date(2007, 1, 1), 300, 10, " ", " ", "2007-01"),
+        ("000001", "00", "HI", dt.date(2007, 2, 1), 300, 10, " ", " ", "2007-02"),
+        ("000002", "00", "HI", dt.date(2007, 2, 1), 300, 10, " ", " ", "2007-02"),
+        ("000001", "00", "HI", dt.date(2007, 3, 1), 300, 10, " ", " ", "2007-03"),
+    ]
+    path = new_run_dir(spark, "test-coverage")
+
+    def stored():
+        return sorted((r.station, r.period) for r in spark.read.parquet(path).collect())
+
+    whole = spark.createDataFrame(rows, HOURLY_SCHEMA)
+    refresh.compute_period_coverage(spark, whole, path, "000001", "2007-01", "000002", "2007-03")
+    assert len(stored()) == 4
+    fewer = spark.createDataFrame(rows[3:], HOURLY_SCHEMA)
+    refresh.compute_period_coverage(spark, fewer, path, "000001", "2007-01", "000001", "2007-02")
+    assert stored() == [("000001", "2007-03"), ("000002", "2007-02")]
+
+
+def test_a_neighbour_that_accumulates_tells_nothing(spark):
+    from pluvio.operators import imputation
+
+    # Made-up gauges: A misses 0300-0500 while B accumulates 0200-0600 and C reports.
+    day = dt.date(2007, 1, 1)
+    hourly = spark.createDataFrame(
+        [
+            ("000001", "00", "HI", day, 300, 99999, "[", " ", "2007-01"),
+            ("000001", "00", "HI", day, 500, 99999, "]", " ", "2007-01"),
+            ("000002", "00", "HI", day, 200, 99999, "a", " ", "2007-01"),
+            ("000002", "00", "HI", day, 600, 90, "A", " ", "2007-01"),
+            ("000003", "00", "HI", day, 400, 20, " ", " ", "2007-01"),
+        ],
+        HOURLY_SCHEMA,
+    )
+    master = spark.createDataFrame(
+        [("000001", 35.0, -100.0), ("000002", 35.0, -100.1), ("000003", 35.0, -100.3)],
+        "station string, lat double, lon double",
+    )
+    daily = hourly.select("station", "period").distinct()
+    out = imputation.missing_span_imputation(hourly, daily, master).collect()
+    assert {r.read_hour: (round(r.est_amount, 6), r.neighbors_used) for r in out} == {300: (0, 1), 400: (20, 1), 500: (0, 1)}
 
 
 def test_date_dimension_examples(spark):
