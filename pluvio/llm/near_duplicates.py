@@ -172,10 +172,12 @@ def small_nodes(texts: DataFrame) -> DataFrame:
         large = (F.col("texts") > LEAF) | (F.col("texts") > 2) & (F.col("total") > LEAF * MEAN_SHINGLES)
         small = stage_table(rows.join(sizes.where(~large), "node").select("node", "doc_id"), "near-nodes")
         done = small if done is None else done.unionAll(small)
-        if sizes.where(large).isEmpty():
+        # A table of its own, so that Spark knows how small it is before it plans the join.
+        crowded = stage_table(sizes.where(large).select("node"), "near-nodes")
+        if crowded.isEmpty():
             return done
         values = [F.expr(f"substring(sketch, pmod(node + {used + k}, {SKETCH}) + 1, 1)") for k in range(1 << min(level, 5))]
-        rows = rows.join(sizes.where(large).select("node"), "node").withColumn("node", F.xxhash64("node", *values))
+        rows = rows.join(crowded, "node").withColumn("node", F.xxhash64("node", *values))
         used, level = used + len(values), level + 1
         rows = stage_table(rows, "near-nodes")
 
