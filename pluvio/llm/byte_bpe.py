@@ -18,6 +18,7 @@ import heapq
 import os
 import re
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pluvio.llm.minhash import slices
 from pluvio.llm.workers import per_worker
 from pluvio.sources.tables import read_table
 
@@ -163,24 +165,6 @@ class Decoder:
         return b"".join(parts)
 
 
-def encode_column(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a string column as ``array<int>``; a null text has none.
-
-    Every text is encoded whole, without special tokens.  The ranks must cover
-    all 256 single bytes.
-    """
-    ranks, key = _broadcast(ranks_path)
-
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = per_worker(("encoder", key, pattern), lambda: Encoder(ranks.value, pattern))
-        found = [encoder.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
-
-    return encode(text)
-
-
 def decode_column(ids: Column, ranks_path: str) -> Column:
     """The bytes that an ``array<int>`` column of token ids stands for; null gives none."""
     ranks, key = _broadcast(ranks_path)
@@ -205,11 +189,32 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def encoded_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``doc_id``, ``token_ids`` and the ``decoded`` bytes of every document."""
-    path = ranks_path or default_ranks_path()
-    ids = docs.select("doc_id", encode_column(F.col("text"), path).alias("token_ids"))
-    return ids.withColumn("decoded", decode_column(F.col("token_ids"), path))
+def encoded_documents(docs: DataFrame, ranks_path: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every document with its ``token_ids`` and the bytes
+    ``decoded`` from them; a null text has no tokens.
+
+    Documents leave the Python worker a few at a time, so its memory does not
+    follow the size of the batches that Spark hands in.
+    """
+    ranks, key = _broadcast(ranks_path or default_ranks_path())
+    names = [*keep, "token_ids", "decoded"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = per_worker(("encoder", key, SPLIT_PATTERN), lambda: Encoder(ranks.value))
+        decoder = per_worker(("decoder", key), lambda: Decoder(ranks.value))
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(len(keep))):
+                found = [encoder.encode(text.as_py() or "") for text in part]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
+                kept = [batch.column(i).slice(at, len(part)) for i in range(len(keep))]
+                decoded = pa.array([decoder.decode(f) for f in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([*kept, ids, decoded], names)
+                at += len(part)
+
+    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(encode, schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
     made_up = ["".join(pick.choices("aAeéß 's\n\t.,1½中", k=pick.randrange(80))) for _ in range(400)]
     texts = ODD + made_up + [None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in byte_bpe.encoded_documents(docs).collect():
+    again = byte_bpe.decode_column(F.col("token_ids"), byte_bpe.default_ranks_path())
+    for row in byte_bpe.encoded_documents(docs).withColumn("again", again).collect():
         text = texts[row.doc_id] or ""
+        assert row.again == row.decoded
         assert row.token_ids == library.encode_ordinary(text), repr(text)
         assert bytes(row.decoded) == text.encode()
 
