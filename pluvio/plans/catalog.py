@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import (
-    approx, audit, coverage, dimensions, export, graph, imputation, ingest, neighbors,
+    approx, audit, comparison, coverage, dimensions, export, graph, imputation, ingest, neighbors,
     quality, stations, totals,
 )
 from pluvio.plans import load, refresh, storage
@@ -99,13 +99,18 @@ def write_partitioned_tables(spark: SparkSession, d: str) -> DataFrame:
     return load.partition_counts(spark, paths)
 
 
-def merge_resent_observations(spark: SparkSession, d: str) -> DataFrame:
+def _merged_tables(spark: SparkSession, d: str) -> dict[str, str]:
+    """Write the loaded tables with the delivered days merged in; return their paths."""
     winners = _winners(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         md, mh = load.merge_resent(winners, _hourly(spark, d), _daily(spark, d))
-        paths = load.write_merged(md, mh, new_run_dir(spark, "merge"))
+        return load.write_merged(md, mh, new_run_dir(spark, "merge"))
     finally:
         winners.unpersist()
+
+
+def merge_resent_observations(spark: SparkSession, d: str) -> DataFrame:
+    paths = _merged_tables(spark, d)
     return spark.read.parquet(paths["daily"]).select(*load.MERGED_DAILY_COLUMNS)
 
 
@@ -454,3 +459,27 @@ def run_full_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 def missing_span_imputation(spark: SparkSession, d: str) -> DataFrame:
     return imputation.missing_span_imputation(_hourly(spark, d), _daily(spark, d), station_master(spark, d))
+
+
+# -------------------------------------------------------------- comparison
+
+
+def neighbor_consistency_check(spark: SparkSession, d: str) -> DataFrame:
+    """Days of the gauge network that disagree with the nearest stations."""
+    daily, master = (tables.read_table(spark, d, t) for t in ("network_daily", "network_stations"))
+    return comparison.neighbor_consistency_check(daily, master)
+
+
+def station_month_imputed_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly totals of the gauge network with lost hours filled from neighbours."""
+    hourly, master = (tables.read_table(spark, d, t) for t in ("network_hourly", "network_stations"))
+    return comparison.station_month_imputed_totals(hourly, master)
+
+
+def monthly_rainfall_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """Complete months of stored and delivered data against the station's normals."""
+    paths = _merged_tables(spark, d)
+    hourly = load.read_hourly(spark, paths["hourly"])
+    daily = spark.read.parquet(paths["daily"]).select(*ingest.DAILY_COLUMNS)
+    repaired = quality.repair_daily_flags(daily, quality.flag_mismatches(hourly, daily))
+    return comparison.monthly_rainfall_anomalies(totals.complete_months_daily(repaired), daily)
