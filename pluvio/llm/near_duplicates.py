@@ -2,29 +2,36 @@
 
 A text is the set of its runs of five words, A-Z taken as a-z.  Texts with equal
 sets are one from the start.  The others descend independent trees: in each
-tree, texts with the same minwise value of one permutation share a node, and a
-node that is too large branches by further values of its texts' sketches, twice
-as many at every level.  Two texts with a similarity of 0.75 part in one tree
-with a chance of a quarter, in all ``TREES`` with practically none.
-
-Nodes are small, and their texts are compared exhaustively by sketch.  What may
-be similar forms a family, whose whole sets one task compares exactly.  A family
-too large for that is compared node by node instead, again exactly.  A
-comparison stops as soon as all texts of a group are connected, so a large group
-of near copies gives one link for each text and not all its pairs.
+tree, texts with the same minwise value of one permutation share a node.  From a
+crowded node each text goes on to ``PATHS`` children, one for each of as many
+further values of its sketch.  Two texts with a similarity of 0.75 share 1.5
+children on average, so their chance to stay together in a tree does not fall
+with its depth, and in all ``TREES`` they part with practically none.
+
+Near copies do not part by further values.  The texts of a crowded node are
+therefore compared with one of them first, and once those it does not resemble
+are few, these are compared with the whole node in blocks.
+
+Small nodes are compared exhaustively by sketch.  What may be similar forms a
+family, whose whole sets one task compares exactly.  A family too large for that
+is compared in blocks: first each block with a few texts of the family, which
+connects most of it, then all texts outside the largest component with the whole
+family.  A comparison stops as soon as all texts of a group are connected, so a
+large group of near copies gives one link for each text and not all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.lookups import with_texts
-from pluvio.llm.minhash import SHINGLE, minima, slices
+from pluvio.llm.minhash import SHINGLE, likeness, minima, slices
 from pluvio.llm.words import mix, shingles, word_hashes
 from pluvio.operators.graph import connected_components
 from pluvio.session import stage_table
@@ -32,8 +39,11 @@ from pluvio.sources.tables import read_table
 
 TREES = 16
 SKETCH = 128
+PATHS = 2
+DEEPEST = 8
 LEAF = 1024
 MEAN_SHINGLES = 4096
+PROBES = 16
 LOOSE = 0.5
 SIMILAR = 75
 
@@ -162,24 +172,76 @@ def _in_groups(rows: DataFrame, compare: Callable) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "src long, dst long")
 
 
-def small_nodes(texts: DataFrame) -> DataFrame:
-    """``node`` and ``doc_id`` of all nodes with two texts or more that need no branching."""
-    rows = texts.select(F.explode("nodes").alias("node"), "doc_id", "n_shingles", "sketch")
-    done, used, level = None, TREES, 0
-    while True:
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("total"))
-        sizes = stage_table(sizes.where("texts > 1"), "near-nodes")
-        large = (F.col("texts") > LEAF) | (F.col("texts") > 2) & (F.col("total") > LEAF * MEAN_SHINGLES)
-        small = stage_table(rows.join(sizes.where(~large), "node").select("node", "doc_id"), "near-nodes")
-        done = small if done is None else done.unionAll(small)
+def blocks(rows: DataFrame) -> DataFrame:
+    """``node`` and ``doc_id`` of blocks in which every ``open`` text of a node meets all its texts.
+
+    The texts of a node are dealt into ``parts`` and its open texts into
+    ``open_parts``; each pair of parts is a block.
+    """
+    own = "pmod(xxhash64(doc_id, 1), parts)"
+    group = "pmod(xxhash64(doc_id, 2), open_parts)"
+    met = f"transform(sequence(0L, open_parts - 1), k -> xxhash64(node, {own}, k))"
+    meeting = f"transform(sequence(0L, parts - 1), k -> xxhash64(node, k, {group}))"
+    keys = F.expr(f"CASE WHEN open THEN array_union({met}, {meeting}) ELSE {met} END")
+    return rows.select(F.explode(keys).alias("node"), "doc_id")
+
+
+def _parts(texts: str, total: str | None = None) -> Column:
+    """How many parts keep two of them within the size of one comparison."""
+    share = F.col(texts) / LEAF
+    return F.greatest(F.lit(1), F.ceil(2 * (F.greatest(share, F.col(total) / (LEAF * MEAN_SHINGLES)) if total else share)))
+
+
+def loose_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups (``node``, ``doc_id``) to compare by sketch, and links (``src``, ``dst``) found on the way."""
+    rows = texts.select(F.explode("nodes").alias("node"), "doc_id", "sketch")
+    groups, links = [], [texts.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst")).limit(0)]
+    for level in range(DEEPEST + 1):
+        sizes = stage_table(rows.groupBy("node").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "near-nodes")
+        groups.append(stage_table(rows.join(sizes.where(F.col("texts") <= LEAF), "node").select("node", "doc_id"), "near-nodes"))
         # A table of its own, so that Spark knows how small it is before it plans the join.
-        crowded = stage_table(sizes.where(large).select("node"), "near-nodes")
+        crowded = stage_table(sizes.where(F.col("texts") > LEAF), "near-nodes")
         if crowded.isEmpty():
-            return done
-        values = [F.expr(f"substring(sketch, pmod(node + {used + k}, {SKETCH}) + 1, 1)") for k in range(1 << min(level, 5))]
-        rows = rows.join(crowded, "node").withColumn("node", F.xxhash64("node", *values))
-        used, level = used + len(values), level + 1
-        rows = stage_table(rows, "near-nodes")
+            break
+        rows = stage_table(rows.join(crowded, "node"), "near-nodes")
+        first = F.min_by(F.struct(F.col("doc_id").alias("src"), F.col("sketch").alias("seen")), F.xxhash64("node", "doc_id"))
+        firsts = stage_table(rows.groupBy("node").agg(first.alias("first")).select("node", "first.*"), "near-nodes")
+        rows = stage_table(rows.join(firsts, "node").withColumn("open", likeness("sketch", "seen") < LOOSE).drop("seen"), "near-nodes")
+        links.append(rows.where("NOT open").select("src", F.col("doc_id").alias("dst")))
+        left = stage_table(rows.where("open").groupBy("node").agg(F.count(F.lit(1)).alias("left")), "near-nodes")
+        few = (F.col("left") <= LEAF) | F.lit(level == DEEPEST)
+        dealt = rows.join(left.where(few), "node").withColumns({"parts": _parts("texts"), "open_parts": _parts("left")})
+        groups.append(stage_table(blocks(dealt), "near-nodes"))
+        value = f"substring(sketch, (pmod(node, {SKETCH}) + %d) %% {SKETCH} + 1, 1)"
+        children = F.array(*[F.xxhash64("node", F.lit(k), F.expr(value % k)) for k in range(PATHS)])
+        rows = stage_table(rows.join(left.where(~few), "node").select(F.explode(children).alias("node"), "doc_id", "sketch"), "near-nodes")
+    return reduce(DataFrame.unionAll, groups), reduce(DataFrame.unionAll, links)
+
+
+def exact_links(families: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that connect the similar texts of each family (``doc_id``, ``family``, ``n_shingles``)."""
+    compare = lambda groups: stage_table(
+        _in_groups(with_texts(groups, docs).select("node", "doc_id", "text"), _compare_sets), "near-links"
+    )
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("total"))
+    large = (F.col("texts") > 4 * LEAF) | (F.col("texts") > 2) & (F.col("total") > LEAF * MEAN_SHINGLES)
+    sizes = stage_table(sizes.withColumns({"large": large, "parts": _parts("texts", "total")}), "near-families")
+    whole = families.join(sizes.where("NOT large"), "family").select(F.col("family").alias("node"), "doc_id")
+    crowded = sizes.where("large")
+    if crowded.isEmpty():
+        return compare(whole)
+    split = stage_table(families.join(crowded, "family").withColumnRenamed("family", "node"), "near-families")
+    probe = F.expr(f"pmod(xxhash64(doc_id, 3), texts) < least({PROBES}, ceil(texts / parts))")
+    probed = split.withColumns({"open": probe, "open_parts": F.lit(1).cast("long")})
+    links = compare(whole.unionAll(blocks(probed)))
+    labels = connected_components(links.join(split.select(F.col("doc_id").alias("src")), "src", "left_semi"))
+    split = split.join(labels.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    split = stage_table(split, "near-families")
+    largest = split.groupBy("node", "label").count().groupBy("node").agg(F.max_by("label", "count").alias("largest"))
+    split = split.join(largest, "node").withColumn("open", F.col("label") != F.col("largest"))
+    left = split.where("open").groupBy("node").agg(F.count(F.lit(1)).alias("left"), F.sum("n_shingles").alias("left_total"))
+    rest = split.join(left, "node").withColumn("open_parts", _parts("left", "left_total"))
+    return links.unionAll(compare(blocks(rest)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -201,25 +263,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "near-twins",
     )
     travelling = stage_table(distinct.join(twins, "doc_id", "left_anti"), "near-sketches")
-    nodes = stage_table(small_nodes(travelling), "near-nodes")
+    groups, found = loose_groups(travelling)
     loose = _in_groups(
-        nodes.join(travelling.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch"), _compare_sketches
-    )
-    loose = loose.unionAll(twins.toDF("src", "dst"))
-    families = stage_table(connected_components(loose).toDF("doc_id", "family"), "near-families")
-    sizes = families.join(keys.select("doc_id", "n_shingles"), "doc_id").groupBy("family").agg(
-        F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("total")
-    )
-    large = (F.col("texts") > 4 * LEAF) | (F.col("texts") > 2) & (F.col("total") > LEAF * MEAN_SHINGLES)
-    sized = families.join(sizes.select("family", large.alias("large")), "family")
-    split = sized.where("large").select("doc_id")
-    pair = F.explode(F.array("delegate", "doc_id")).alias("doc_id")
-    groups = (
-        sized.where("NOT large").select(F.col("family").alias("node"), "doc_id")
-        .unionAll(nodes.join(split, "doc_id", "left_semi").select("node", "doc_id"))
-        .unionAll(twins.join(split, "doc_id", "left_semi").select(F.xxhash64("delegate", "doc_id").alias("node"), pair))
+        groups.join(travelling.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch"), _compare_sketches
     )
-    links = _in_groups(with_texts(groups, docs).select("node", "doc_id", "text"), _compare_sets)
+    loose = loose.unionAll(found).unionAll(twins.toDF("src", "dst"))
+    families = connected_components(loose).toDF("doc_id", "family").join(keys.select("doc_id", "n_shingles"), "doc_id")
+    links = exact_links(stage_table(families, "near-families"), docs)
     joined = connected_components(links).toDF("first", "label")
     named = sets.join(joined, "first", "left").select("set_a", "set_b", F.coalesce("label", "first").alias("component"))
     return keys.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left").select(

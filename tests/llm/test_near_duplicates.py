@@ -47,7 +47,22 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, leaf):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
     want = plainly(texts)
     wrong = [i for i, w in enumerate(want) if got[i] != w]
-    assert len(got) == len(want) and len(wrong) <= (0 if leaf > 8 else 0.02 * len(want)), wrong
+    assert len(got) == len(want) and not wrong, wrong
+
+
+def test_texts_with_few_links_to_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAF", 16)
+    pick = random.Random(5)
+    base = [f"word{i}" for i in range(200)]
+    texts = []
+    for i in range(600):
+        words = list(base)
+        for k in pick.sample(range(200), pick.choice([3, 4, 5, 6])):
+            words[k] = f"other{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == plainly(texts)
 
 
 def test_an_empty_table(spark):
