@@ -91,7 +91,8 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
     best, low, low_at, total, region = 0.0, 0.0, 0, 0.0, (0, 0)
     for i, (key, text, excluded, _) in enumerate(parts):
         weight = weights.get(key, PRIOR[WORDS if text else TAGS])
-        total += min(weight, -1.0 if excluded else weight) * (len(text.split()) if text else 1)
+        # What an element excludes costs no more than its opening tag, however long it is.
+        total += 0.0 if excluded else weight * (len(text.split()) if text else 1)
         if total - low > best:
             best, region = total - low, (low_at, i + 1)
         if total < low:

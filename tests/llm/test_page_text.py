@@ -22,6 +22,14 @@ def test_articles_without_the_rest(spark):
     assert page_text.extract(PAGE.format(open="<div>", close="</div>", n=1), weights) == WANT.format(n=1)
 
 
+def test_a_long_box_inside_an_article():
+    lead, rest = "lead " * 40, "rest " * 300
+    for box in ('<div class="ad">%s</div>', "<aside><p>%s</p></aside>", "<form>%s</form>", '<section id="comments"><p>%s</p></section>'):
+        for first, last in ((lead, rest), (rest, lead)):
+            page = f"<nav>Home</nav><article><p>{first}</p>{box % ('buy <b>this</b> ' * 500)}<p>{last}</p></article><footer>end</footer>"
+            assert page_text.extract(page, {}) == f"{first.strip()}\n\n{last.strip()}"
+
+
 def test_odd_pages(spark):
     assert page_text.fit(spark.createDataFrame([], "page_id long, html string")) == {}
     odd = {None: "", "": "", "<br><p>": "", "plain text": "plain text", "<p>a < b</p>": "a < b", "<p title='x>y'>z": "z"}
