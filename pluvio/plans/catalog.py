@@ -482,4 +482,4 @@ def monthly_rainfall_anomalies(spark: SparkSession, d: str) -> DataFrame:
     hourly = load.read_hourly(spark, paths["hourly"])
     daily = spark.read.parquet(paths["daily"]).select(*ingest.DAILY_COLUMNS)
     repaired = quality.repair_daily_flags(daily, quality.flag_mismatches(hourly, daily))
-    return comparison.monthly_rainfall_anomalies(totals.complete_months_daily(repaired), daily)
+    return comparison.monthly_rainfall_anomalies(repaired)
