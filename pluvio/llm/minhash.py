@@ -1,12 +1,9 @@
-"""MinHash fingerprints of texts, and near duplicates by bands of signatures.
+"""MinHash fingerprints of texts.
 
 A text is the set of its runs of five words.  ``PERMUTATIONS`` universal hash
 functions ``a * x + b`` are applied to all shingles of a batch at once in numpy,
 and the low byte of each minimum is kept.  The share of equal bytes estimates
 the Jaccard similarity of two texts.
-
-For pairs, signatures are cut into bands, rows that share a band meet in Spark,
-and the similarity of the candidates is confirmed on their shingles.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +21,6 @@ from pluvio.llm.words import shingles, word_hashes
 
 SHINGLE = 5
 PERMUTATIONS = 128
-BAND_ROWS = 4
-SIMILAR = 0.75
 _PIECE = 1 << 17
 
 
@@ -104,23 +99,3 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 def fingerprint(signatures: Column) -> Column:
     """A signature as hexadecimal text."""
     return F.lower(F.hex(signatures))
-
-
-def near_links(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """Links ``(doc_id, like_id, similarity)`` from documents to similar ones.
-
-    Documents that share a band of their signatures are compared with the
-    smallest ``doc_id`` of the band only, so a band held by many documents adds
-    one candidate for each of them and not all their pairs.
-    """
-    signed = docs.select("doc_id", signature("text").alias("signature"))
-    number = F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1))
-    bands = signed.select("doc_id", "signature", F.explode(number).alias("band")).select(
-        "doc_id", F.xxhash64("band", F.expr(f"substring(signature, band * {BAND_ROWS} + 1, {BAND_ROWS})")).alias("key")
-    )
-    first = bands.groupBy("key").agg(F.min("doc_id").alias("like_id"), F.max("doc_id").alias("last"))
-    pairs = bands.join(first.where("last > like_id"), "key").where("doc_id > like_id").select("doc_id", "like_id").distinct()
-    texts = docs.select("doc_id", "text")
-    sided = pairs.join(texts, "doc_id").join(texts.toDF("like_id", "like_text"), "like_id")
-    scored = sided.select("doc_id", "like_id", jaccard("text", "like_text").alias("similarity"))
-    return scored.where(F.col("similarity") >= similar)

@@ -23,7 +23,7 @@ large group of near copies gives one link for each text and not all its pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.lookups import with_texts
-from pluvio.llm.minhash import SHINGLE, likeness, minima, slices
+from pluvio.llm.minhash import SHINGLE, jaccard, likeness, minima, signature, slices
 from pluvio.llm.words import mix, shingles, word_hashes
 from pluvio.operators.graph import connected_components
 from pluvio.session import stage_table
@@ -39,6 +39,7 @@ from pluvio.sources.tables import read_table
 
 TREES = 16
 SKETCH = 128
+BAND_ROWS = 4
 PATHS = 2
 DEEPEST = 8
 LEAF = 1024
@@ -48,9 +49,9 @@ LOOSE = 0.5
 SIMILAR = 75
 
 
-def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def distinct_shingles(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The shingle set of every text, sorted, and the offsets between them."""
-    values, offsets = shingles(*word_hashes(texts, fold_case=True), SHINGLE)
+    values, offsets = shingles(*word_hashes(texts, fold_case=fold_case), SHINGLE)
     sets = [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
     return np.concatenate([*sets, np.empty(0, np.uint64)]), np.concatenate(([0], np.cumsum([*map(len, sets)]))).astype(int)
 
@@ -141,11 +142,11 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _links(ids, found)
 
 
-def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sets(batches: Iterator[pa.RecordBatch], fold_case: bool = True) -> Iterator[pa.RecordBatch]:
     for table, offsets in whole_groups(batches):
         ids = table.column(1).to_numpy()
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            values, ends = distinct_shingles(table.column(2).slice(a, b - a).combine_chunks())
+            values, ends = distinct_shingles(table.column(2).slice(a, b - a).combine_chunks(), fold_case)
             code = np.unique(values, return_inverse=True)[1]
             sizes = np.diff(ends)
             marked = np.zeros(code.max(initial=0) + 1, np.int64)
@@ -168,8 +169,8 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _in_groups(rows: DataFrame, compare: Callable) -> DataFrame:
-    """Apply ``compare`` to rows dealt out and sorted by their ``node``."""
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "src long, dst long")
+    """Apply ``compare`` to rows dealt out by their ``node`` and sorted by it and ``doc_id``."""
+    return rows.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "src long, dst long")
 
 
 def blocks(rows: DataFrame) -> DataFrame:
@@ -218,10 +219,17 @@ def loose_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.unionAll, groups), reduce(DataFrame.unionAll, links)
 
 
-def exact_links(families: DataFrame, docs: DataFrame) -> DataFrame:
+def loose_links(texts: DataFrame) -> DataFrame:
+    """Links that connect texts with similar sketches (``doc_id``, ``nodes``, ``sketch``) that share a node."""
+    groups, links = loose_groups(texts)
+    sketched = groups.join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch")
+    return _in_groups(sketched, _compare_sketches).unionAll(links)
+
+
+def exact_links(families: DataFrame, docs: DataFrame, fold_case: bool = True) -> DataFrame:
     """Links that connect the similar texts of each family (``doc_id``, ``family``, ``n_shingles``)."""
     compare = lambda groups: stage_table(
-        _in_groups(with_texts(groups, docs).select("node", "doc_id", "text"), _compare_sets), "near-links"
+        _in_groups(with_texts(groups, docs).select("node", "doc_id", "text"), partial(_compare_sets, fold_case=fold_case)), "near-links"
     )
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("total"))
     large = (F.col("texts") > 4 * LEAF) | (F.col("texts") > 2) & (F.col("total") > LEAF * MEAN_SHINGLES)
@@ -263,11 +271,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "near-twins",
     )
     travelling = stage_table(distinct.join(twins, "doc_id", "left_anti"), "near-sketches")
-    groups, found = loose_groups(travelling)
-    loose = _in_groups(
-        groups.join(travelling.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch"), _compare_sketches
-    )
-    loose = loose.unionAll(found).unionAll(twins.toDF("src", "dst"))
+    loose = loose_links(travelling).unionAll(twins.toDF("src", "dst"))
     families = connected_components(loose).toDF("doc_id", "family").join(keys.select("doc_id", "n_shingles"), "doc_id")
     links = exact_links(stage_table(families, "near-families"), docs)
     joined = connected_components(links).toDF("first", "label")
@@ -277,6 +281,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_links(docs: DataFrame) -> DataFrame:
+    """Links ``(doc_id, like_id, similarity)`` between documents with a similarity of 0.75 or more.
+
+    Documents meet where they share a band of their signatures.  Every document
+    that is similar to another one has a link, and links connect all that chains
+    of similar documents connect; a large group does not give all its pairs.
+    """
+    signed = docs.select(F.col("doc_id").cast("long"), signature("text").alias("sketch"), F.length("text").alias("chars"))
+    # The signature of a text without words has the largest byte everywhere.
+    signed = stage_table(signed.where(f"sketch != unhex(repeat('ff', {SKETCH}))"), "near-sketches")
+    band = f"xxhash64(band, substring(sketch, band * {BAND_ROWS} + 1, {BAND_ROWS}))"
+    nodes = F.expr(f"transform(sequence(0, {SKETCH // BAND_ROWS - 1}), band -> {band})")
+    loose = loose_links(signed.withColumn("nodes", nodes))
+    # A word and the space after it have two characters or more.
+    most = signed.select("doc_id", F.ceil((F.col("chars") + 1) / 2).alias("n_shingles"))
+    families = stage_table(connected_components(loose).toDF("doc_id", "family").join(most, "doc_id"), "near-families")
+    links = exact_links(families, docs, fold_case=False).select(F.col("dst").alias("doc_id"), F.col("src").alias("like_id")).distinct()
+    left = with_texts(links, docs).select(F.col("doc_id").alias("of"), F.col("like_id").alias("doc_id"), F.col("text").alias("own"))
+    return with_texts(left, docs).select(
+        F.col("of").alias("doc_id"), F.col("doc_id").alias("like_id"), jaccard("own", "text").alias("similarity")
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document; its first document is kept."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))

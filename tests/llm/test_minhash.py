@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pluvio.llm import minhash
+from pluvio.llm import minhash, near_duplicates
 
 
 def shingle_set(text):
@@ -46,7 +46,20 @@ def test_near_links_find_the_similar_texts(spark):
     texts = [invented(pick, 200) for _ in range(30)]
     texts += [t + " end" for t in texts[:10]] + [texts[0]] * 20 + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    links = minhash.near_links(docs).collect()
+    links = near_duplicates.near_links(docs).collect()
     assert {r.doc_id for r in links} == set(range(30, 60))
     assert all(similarity(texts[r.doc_id], texts[r.like_id]) == r.similarity for r in links)
-    assert minhash.near_links(docs.where(F.lit(False))).count() == 0
+    assert near_duplicates.near_links(docs.where(F.lit(False))).count() == 0
+
+
+def test_every_text_with_a_similar_one_has_a_link(spark):
+    pick = random.Random(3)
+    base, texts = invented(pick, 200).split(), []
+    for i in range(200):
+        words = list(base)
+        for k in pick.sample(range(200), pick.choice([3, 4, 5])):
+            words[k] = f"other{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = {i for r in near_duplicates.near_links(docs).collect() for i in (r.doc_id, r.like_id)}
+    assert linked == {i for i, a in enumerate(texts) if any(i != j and similarity(a, b) >= 0.75 for j, b in enumerate(texts))}
