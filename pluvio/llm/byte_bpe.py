@@ -4,8 +4,9 @@ A split pattern cuts a text into pre-tokens and each is merged on its own.  The
 merge order comes from a rank queue: every rank has a bucket of positions in a
 linked list of symbols, a two-level bitmap marks the buckets in use, and its
 lowest set bit names the next merge.  Entries whose symbols have changed since
-are skipped.  A pre-token of n bytes takes about n log n steps, so even
-megabytes without a space are no problem.
+are skipped.  The new pre-tokens of many texts share one queue, so numpy merges
+a whole bucket at a time.  A pre-token of n bytes takes about n log n steps, so
+even megabytes without a space are no problem.
 
 The vocabulary is read once on Spark's driver and broadcast; its size is fixed
 by the tokenizer.  Texts never move between tasks.
@@ -14,11 +15,13 @@ by the tokenizer.  Texts never move between tasks.
 from __future__ import annotations
 
 import base64
-import heapq
+import hashlib
+import itertools
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,94 +58,151 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token, always merging the pair of least rank, leftmost first.
+class Merges:
+    """The token that two neighbouring tokens merge into, for every such pair of a vocabulary."""
 
-    A symbol is known by its first byte; ``after`` and ``before`` link symbols.
-    ``buckets`` holds the left symbols of pairs by rank.  Bit ``r % 256`` of
-    ``groups[r // 256]`` is set while bucket ``r`` has entries, and bit ``g`` of
-    ``top`` while ``groups[g]`` has bits.
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        pairs = {
+            (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.into = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
+        self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merged tokens, or -1 where the pair does not merge."""
+        wanted = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.into[at], -1)
+
+
+class RankQueue:
+    """Positions by merge rank; the lowest rank comes first.
+
+    Bit ``r % 256`` of ``groups[r // 256]`` is set while the bucket of rank ``r``
+    has entries, and bit ``g`` of ``top`` while ``groups[g]`` has bits.
+    """
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.groups: defaultdict[int, int] = defaultdict(int)
+        self.top = 0
+
+    def add(self, at: np.ndarray, ranks: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        at, ranks = at[order], ranks[order]
+        borders = np.flatnonzero(np.diff(ranks, prepend=-1, append=-1)).tolist() if len(at) else [0]
+        for begin, end in itertools.pairwise(borders):
+            rank = int(ranks[begin])
+            if rank not in self.buckets:
+                self.buckets[rank] = []
+                self.groups[rank >> 8] |= 1 << (rank & 255)
+                self.top |= 1 << (rank >> 8)
+            self.buckets[rank].append(at[begin:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and all its positions in ascending order."""
+        group = (self.top & -self.top).bit_length() - 1
+        lowest = self.groups[group] & -self.groups[group]
+        self.groups[group] ^= lowest
+        if not self.groups[group]:
+            self.top ^= 1 << group
+        rank = (group << 8) + lowest.bit_length() - 1
+        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+
+
+def merge(tokens: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pre-tokens, and per pre-token the offset of its first one.
+
+    The pair of least rank always merges first, and of equal pairs the leftmost.
+
+    All pre-tokens lie in one row and share one queue; ``opens`` marks where each
+    begins, and no pair reaches across.  A symbol is known by its first byte;
+    ``after`` and ``before`` link symbols, and ``wanted`` is the rank of a symbol's
+    pair with the next one, or -1.  Queued positions that want another rank by now
+    are stale.  All pairs of one rank merge together, unless that would pass over a
+    lower rank that one of them brings up; then each pre-token merges only its first.
     """
-    rank_of = ranks.get
-    if (whole := rank_of(token)) is not None:
-        return [whole]
-    size = len(token)
-    after, before = [*range(1, size + 2)], [*range(-1, size)]
-    wanted = [rank_of(token[i : i + 2]) for i in range(size)]
-    wanted[-1] = None
-    buckets: dict[int, list[int]] = {}
-    groups: dict[int, int] = {}
-    top = 0
-    fresh = range(size)
-    while True:
-        for left in fresh:
-            rank = wanted[left]
-            if rank is None:
-                continue
-            if bucket := buckets.get(rank):
-                heapq.heappush(bucket, left)
-            else:
-                buckets[rank] = [left]
-                group = rank >> 8
-                groups[group] = groups.get(group, 0) | 1 << (rank & 255)
-                top |= 1 << group
-        while top:
-            group = (top & -top).bit_length() - 1
-            bits = groups[group]
-            rank = (group << 8) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            left = heapq.heappop(bucket)
-            if not bucket:
-                groups[group] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
-            if wanted[left] == rank:
+    starts = np.cumsum([0, *map(len, tokens)])
+    size = int(starts[-1])
+    ids = np.append(merges.of_byte[np.frombuffer(b"".join(tokens), np.uint8)], -1)
+    opens = np.zeros(size + 1, bool)
+    opens[starts] = True
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    wanted, alive = np.full(size + 1, -1), np.ones(size, bool)
+    wanted[:-1] = np.where(opens[1:], -1, merges(ids[:-1], ids[1:]))
+    queue = RankQueue()
+    queue.add(np.flatnonzero(wanted >= 0), wanted[wanted >= 0])
+    while queue.top:
+        rank, at = queue.pop()
+        found = at = at[wanted[at] == rank]
+        if not len(at):
+            continue
+        # Of pairs that overlap in a row, as in "aaaa", every other one merges.
+        count = np.arange(len(at))
+        apart = np.append(True, at[1:] != after[at[:-1]])
+        at = at[(count - np.maximum.accumulate(np.where(apart, count, 0))) % 2 == 0]
+        while True:
+            gone = after[at]
+            right, left = after[gone], before[at]
+            beside = np.append(False, left[1:] == gone[:-1])
+            left = np.where(beside, np.roll(at, 1), left)
+            to_left = np.where(opens[at], -1, merges(np.where(beside, rank, ids[left]), np.full(len(at), rank)))
+            to_right = np.where(opens[right], -1, merges(np.full(len(at), rank), ids[right]))
+            if not (((to_left >= 0) & (to_left < rank)) | ((to_right >= 0) & (to_right < rank))).any():
                 break
-        else:
-            break
-        gone = after[left]
-        wanted[gone] = None
-        after[left] = right = after[gone]
-        before[right] = left
-        wanted[left] = rank_of(token[left : after[right]]) if right < size else None
-        fresh = (left,)
-        if (previous := before[left]) >= 0:
-            wanted[previous] = rank_of(token[previous:right])
-            fresh = (previous, left)
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[token[at : after[at]]])
-        at = after[at]
-    return ids
+            first = np.unique(np.searchsorted(starts, at, side="right"), return_index=True)[1]
+            if len(first) == len(at):
+                break
+            at = at[first]
+            queue.add(found, np.full(len(found), rank))
+        ids[at], after[at], before[right] = rank, right, at
+        wanted[gone], alive[gone] = -1, False
+        wanted[at] = to_right
+        inner = ~opens[at]
+        wanted[left[inner]] = to_left[inner]
+        changed, ranks = np.concatenate((at, left[inner])), np.concatenate((to_right, to_left[inner]))
+        queue.add(changed[ranks >= 0], ranks[ranks >= 0])
+    stays = np.append(0, np.cumsum(alive))
+    return ids[:-1][alive], stays[starts]
 
 
 class Encoder:
     """Encodes texts and remembers the ids of short pieces it has seen."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks = ranks
+        self.whole = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.merges = Merges(ranks)
         self.tokens = regex.compile(pattern)
         self.pieces = re.compile(PIECE_PATTERN if pattern == SPLIT_PATTERN else r"(?s).+")
         self.seen: dict[str, bytes] = {}
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for token in self.tokens.findall(piece):
-            ids += merge(token.encode("utf-8"), self.ranks)
-        packed = np.array(ids, np.int32).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self.seen) >= REMEMBERED:
-                self.seen = {}
-            self.seen[piece] = packed
+    def _encoded(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """The packed ids of each piece; all their pre-tokens are merged together."""
+        cut = {piece: [t.encode("utf-8") for t in self.tokens.findall(piece)] for piece in pieces}
+        packed = {t: self.whole[t] for ts in cut.values() for t in ts if t in self.whole}
+        rest = [*{t for ts in cut.values() for t in ts if t not in packed}]
+        ids, firsts = merge(rest, self.merges)
+        data, ends = ids.astype(np.int32).tobytes(), (firsts * 4).tolist()
+        packed.update(zip(rest, (data[a:b] for a, b in itertools.pairwise(ends))))
+        return {piece: b"".join([packed[t] for t in ts]) for piece, ts in cut.items()}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
+        cut = [self.pieces.findall(text) for text in texts]
+        fresh = set(itertools.chain.from_iterable(cut)).difference(self.seen)
+        self.seen.update(self._encoded(fresh))
+        packed = [np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), np.int32) for pieces in cut]
+        for piece in fresh:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.seen[piece]
         return packed
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self.pieces.findall(text)
-        found = list(map(self.seen.get, pieces))
-        if None in found:
-            found = [self._encode_piece(p) if x is None else x for p, x in zip(pieces, found)]
-        return np.frombuffer(b"".join(found), np.int32)
-
 
 class Decoder:
     """Turns token ids back into bytes by one gather over the whole vocabulary."""
@@ -190,14 +250,15 @@ def default_ranks_path() -> str:
 
 
 def encoded_documents(docs: DataFrame, ranks_path: str | None = None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every document with its ``token_ids`` and the bytes
-    ``decoded`` from them; a null text has no tokens.
+    """The columns ``keep`` of every document with its ``token_ids``; a null text has none.
 
-    Documents leave the Python worker a few at a time, so its memory does not
-    follow the size of the batches that Spark hands in.
+    The ids are decoded again in place: ``decoded_sha256`` is the digest of the bytes
+    they stand for, and ``exact`` tells whether these are the text.  Documents leave the
+    Python worker a few at a time, so its memory does not follow the size of the batches
+    that Spark hands in.
     """
     ranks, key = _broadcast(ranks_path or default_ranks_path())
-    names = [*keep, "token_ids", "decoded"]
+    names = [*keep, "token_ids", "decoded_sha256", "exact"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = per_worker(("encoder", key, SPLIT_PATTERN), lambda: Encoder(ranks.value))
@@ -205,15 +266,21 @@ def encoded_documents(docs: DataFrame, ranks_path: str | None = None, keep: tupl
         for batch in batches:
             at = 0
             for part in slices(batch.column(len(keep))):
-                found = [encoder.encode(text.as_py() or "") for text in part]
+                texts = [text or "" for text in part.to_pylist()]
+                found = encoder.encode(texts)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
                 kept = [batch.column(i).slice(at, len(part)) for i in range(len(keep))]
-                decoded = pa.array([decoder.decode(f) for f in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([*kept, ids, decoded], names)
+                digests, exact = [], []
+                for text, own in zip(texts, found):
+                    decoded = decoder.decode(own)
+                    digests.append(hashlib.sha256(decoded).digest())
+                    exact.append(decoded == text.encode("utf-8"))
+                yield pa.RecordBatch.from_arrays([*kept, ids, pa.array(digests, pa.binary()), pa.array(exact)], names)
                 at += len(part)
 
-    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+    schema = T.StructType([docs.schema[c] for c in keep]).add("token_ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("decoded_sha256", T.BinaryType()).add("exact", T.BooleanType())
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(encode, schema)
 
 
@@ -224,5 +291,5 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.lower(F.hex("decoded_sha256")).alias("decoded_sha256"),
     )

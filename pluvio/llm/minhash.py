@@ -60,8 +60,7 @@ def minima(values: np.ndarray, offsets: np.ndarray, permutations: int, seed: int
     return out
 
 
-@F.arrow_udf(T.BinaryType())
-def signature(texts: pa.Array) -> pa.Array:
+def signatures(texts: pa.Array) -> pa.Array:
     """The MinHash signature of each text of a string column, one byte per permutation.
 
     A text with fewer than five words is one shingle; texts without words, and
@@ -73,6 +72,12 @@ def signature(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(rows.tobytes())])
 
 
+@F.arrow_udf(T.BinaryType())
+def signature(texts: pa.Array) -> pa.Array:
+    """``signatures`` of a string column."""
+    return signatures(texts)
+
+
 @F.arrow_udf(T.DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Estimated Jaccard similarity from 0 to 1 of two columns of signatures."""

@@ -8,7 +8,7 @@ polynomials modulo 2**64 over tabulated byte values, finished by a mixing step.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD1342543DE82EF95
-_PIECE = 1 << 21
+_PIECE = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -32,7 +32,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@cache
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of an odd base modulo 2**64, and their inverses."""
     both = []
@@ -43,8 +42,13 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+_kept_powers = lru_cache(maxsize=2)(_powers)
+
+
 def _power_tables(base: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(21, int(at_least).bit_length()))
+    """Powers for at least that many places.  Workers keep only tables of the usual size."""
+    usual = _PIECE + 1
+    return _kept_powers(base, usual) if at_least <= usual else _powers(base, at_least)
 
 
 @cache
