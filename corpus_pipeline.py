@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    encoded = byte_bpe.encoded_documents(docs, keep=("doc_id", "source", "text"))
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))
+    encoded = byte_bpe.encoded_documents(docs, keep=("doc_id", "source"))
+    return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "exact")
 
 
 STAGES = [
