@@ -28,10 +28,14 @@ M = ["station", "period"]
 SEGMENT_KEY = ["station", "period", "segment"]
 ROW_KEY = ["station", "period", "read_date", "read_hour", "flag1", "flag2"]
 
+# Row orders within a station-month, missing values last.  Spans go by the clock, which
+# places a row only if it has both a date and an hour; anomalies are listed day by day.
+BY_CLOCK = ("clock", "flag1", "flag2", "read_date", "read_hour")
+BY_DAY = ("read_date", "read_hour", "flag1", "flag2")
 
-def _row_order() -> list[Column]:
-    """Row order within a station-month; rows without a date or hour sort last."""
-    return [F.col(c).asc_nulls_last() for c in ("read_date", "read_hour", "flag1", "flag2")]
+
+def _row_order(columns: tuple[str, ...]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in columns]
 
 
 def _earliest(*cols: str) -> Column:
@@ -62,15 +66,16 @@ def distinct_marker_rows(hourly: DataFrame) -> DataFrame:
         _is_in("flag2", flags.UNUSABLE_FLAG2).alias("is_unusable"),
     ).where(F.col("is_open") | F.col("is_close") | F.col("is_unusable"))
     tags = ["is_open", "is_close", "is_unusable"]
-    return tagged.repartition(*M).groupBy(*ROW_KEY, *tags).agg(F.min("amount").alias("amount"))
+    rows = tagged.repartition(*M).groupBy(*ROW_KEY, *tags).agg(F.min("amount").alias("amount"))
+    return rows.withColumn("clock", F.unix_date("read_date") * 2400 + F.col("read_hour"))
 
 
-def segmented_rows(hourly: DataFrame) -> DataFrame:
+def segmented_rows(hourly: DataFrame, order: tuple[str, ...] = BY_CLOCK) -> DataFrame:
     """Distinct rows with their segment number within the station-month."""
     rows = distinct_marker_rows(hourly)
     w = (
         Window.partitionBy(*M)
-        .orderBy(*_row_order())
+        .orderBy(*_row_order(order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return rows.withColumn(
@@ -80,7 +85,7 @@ def segmented_rows(hourly: DataFrame) -> DataFrame:
 
 
 def _segment_summary(seg: DataFrame) -> DataFrame:
-    opener = F.when(F.col("is_open"), _earliest("read_date", "read_hour", "flag1"))
+    opener = F.when(F.col("is_open"), _earliest(*BY_CLOCK))
     closer = F.when(F.col("is_close"), F.struct("read_date", "read_hour", "flag1", "flag2", "amount"))
     return seg.groupBy(*SEGMENT_KEY).agg(
         F.min(opener).alias("o"),
@@ -206,9 +211,9 @@ def marker_anomalies(hourly: DataFrame) -> DataFrame:
     Segment facts come from a second window over the same partitioning, so no
     further exchange is planned.
     """
-    seg = segmented_rows(hourly)
+    seg = segmented_rows(hourly, BY_DAY)
     ws = Window.partitionBy(*SEGMENT_KEY)
-    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy(*_row_order())
+    wo = Window.partitionBy(*SEGMENT_KEY, "is_open").orderBy(*_row_order(BY_DAY))
     tagged = seg.where(F.col("is_open") | F.col("is_close")).select(
         *ROW_KEY,
         "is_open",

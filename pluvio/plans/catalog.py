@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import (
-    approx, audit, comparison, coverage, dimensions, export, graph, imputation, ingest, neighbors,
-    quality, stations, totals,
+    approx, audit, comparison, coverage, dimensions, export, extremes, graph, grid, imputation, ingest, neighbors,
+    quality, stations, storms, totals,
 )
 from pluvio.plans import load, refresh, storage
 from pluvio.session import new_run_dir
@@ -483,3 +483,24 @@ def monthly_rainfall_anomalies(spark: SparkSession, d: str) -> DataFrame:
     daily = spark.read.parquet(paths["daily"]).select(*ingest.DAILY_COLUMNS)
     repaired = quality.repair_daily_flags(daily, quality.flag_mismatches(hourly, daily))
     return comparison.monthly_rainfall_anomalies(repaired)
+
+
+# -------------------------------------------------------------- rainfall
+
+
+def storm_systems(spark: SparkSession, d: str) -> DataFrame:
+    """Storms of the gauge network, connected in space and time."""
+    return storms.storm_systems(tables.read_table(spark, d, "network_hourly"), tables.read_table(spark, d, "network_stations"))
+
+
+def gridded_monthly_rainfall(spark: SparkSession, d: str) -> DataFrame:
+    """A map grid of the gauge network's monthly totals."""
+    return grid.gridded_monthly_rainfall(station_month_imputed_totals(spark, d), tables.read_table(spark, d, "network_stations"))
+
+
+def design_rainfall_depths(spark: SparkSession, d: str) -> DataFrame:
+    """Design rainfall of every station with stored and delivered data together; writes the yearly maxima."""
+    hourly = load.read_hourly(spark, _merged_tables(spark, d)["hourly"])
+    path = f"{new_run_dir(spark, 'extremes')}/yearly_maxima"
+    storage.write_table(extremes.yearly_maxima(hourly), path, cluster_by=["station", "year", "duration_hours"])
+    return extremes.design_rainfall_depths(spark.read.parquet(path))

@@ -86,7 +86,12 @@ cmh AS (
 )"""
 
 # Segments of distinct marker rows within station-months.
-_SEGMENTS = """
+_BY_CLOCK = (
+    "(read_date - DATE '1970-01-01') * 2400 + read_hour NULLS LAST, flag1 NULLS LAST, flag2 NULLS LAST, "
+    "read_date NULLS LAST, read_hour NULLS LAST"
+)
+_BY_DAY = "read_date NULLS LAST, read_hour NULLS LAST, flag1 NULLS LAST, flag2 NULLS LAST"
+_ORDERED_SEGMENTS = """
 drows AS (
   SELECT station, period, read_date, read_hour, flag1, flag2,
          min(units) AS units, min(amount) AS amount
@@ -95,7 +100,7 @@ drows AS (
 seg AS (
   SELECT *,
     coalesce(sum(CASE WHEN flag1 IN ('A', ']', '}') THEN 1 ELSE 0 END) OVER (
-      PARTITION BY station, period ORDER BY read_date NULLS LAST, read_hour NULLS LAST, flag1, flag2
+      PARTITION BY station, period ORDER BY @order
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS segment,
     coalesce(flag1 IN ('a', '[', '{'), false) AS is_open,
     coalesce(flag1 IN ('A', ']', '}'), false) AS is_close
@@ -105,7 +110,7 @@ opens AS (
   SELECT * FROM (
     SELECT station, period, segment, read_date AS open_date, read_hour AS open_hour, flag1 AS opener,
            row_number() OVER (PARTITION BY station, period, segment
-                              ORDER BY read_date NULLS LAST, read_hour NULLS LAST, flag1) AS r
+                              ORDER BY @order) AS r
     FROM seg WHERE is_open) WHERE r = 1
 ),
 closes AS (
@@ -141,6 +146,8 @@ cov AS (
          CASE WHEN units_min = 'HI' THEN 1 ELSE 2 END AS units_flag
   FROM (SELECT *, CAST(day(last_day(CAST(period || '-01' AS DATE))) * 24 AS INTEGER) AS hours FROM mh)
 )"""
+_SEGMENTS = _ORDERED_SEGMENTS.replace("@order", _BY_CLOCK)
+_DAY_SEGMENTS = _ORDERED_SEGMENTS.replace("@order", _BY_DAY)
 
 # Typed station history.
 _HIST = r"""
@@ -343,7 +350,7 @@ SELECT substring(station, 1, 2) AS state_code, CAST(substring(period, 1, 4) AS I
        count(*) FILTER (WHERE cov_flag = 'P') AS partial, count(*) FILTER (WHERE cov_flag = 'M') AS missing,
        count(DISTINCT station) AS stations, avg(coverage) AS mean_coverage
 FROM cov GROUP BY 1, 2""",
-    "marker_anomalies": _with(_SEGMENTS) + """
+    "marker_anomalies": _with(_DAY_SEGMENTS) + """
 SELECT s.station, s.period, k.kind, s.read_date, s.read_hour
 FROM seg s
 JOIN LATERAL (

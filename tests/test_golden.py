@@ -4,6 +4,8 @@ The lines are made up for the test; every expected value below was derived by
 hand from the rules in the package documentation.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +159,15 @@ def test_right_trimmed_line_reads_blank_flags(spark):
     assert [(g.read_hour, g.amount, g.flag1, g.flag2) for g in rec.groups] == [
         (300, 10, " ", " "), (2500, 10, " ", " ")
     ]
+
+
+def test_a_marker_without_an_hour_comes_last_in_its_month(spark):
+    day = lambda n: dt.date(2000, 1, n)
+    rows = [("010001", "HI", day(1), 100, 99999, "[", " "), ("010001", "HI", day(1), None, 99999, "]", " "), ("010001", "HI", day(8), 400, 99999, "]", " ")]
+    hourly = spark.createDataFrame(
+        [(*r, "2000-01") for r in rows],
+        "station string, units string, read_date date, read_hour int, amount int, flag1 string, flag2 string, period string",
+    )
+    spans = {r.segment: (r.open_date, r.close_date, r.length_hours, r.charged) for r in coverage.flag_intervals(hourly).collect()}
+    assert spans == {0: (day(1), day(8), 172, True), 1: (None, day(1), None, False)}
+    assert coverage.missing_hours(hourly).first().missing_hours == 172
