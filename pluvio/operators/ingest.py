@@ -34,12 +34,40 @@ def _strip_cr(c):
     return F.when(c.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(c)
 
 
+# Doubled files that are named one by one in a filter; with more, all lines are compared.
+MOST_NAMED_FILES = 1000
+
+
+def _doubled_files(lines: DataFrame) -> list[str]:
+    """Files with a line number that occurs twice, at most one more than ``MOST_NAMED_FILES``.
+
+    Line numbers are counted in bitmaps, so only a few bytes per file and task are shuffled.
+    """
+    number = F.col("line_no").cast("long")
+    seen = lines.groupBy("file_name", F.bitmap_bucket_number(number)).agg(
+        F.count("line_no").alias("rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("numbers"),
+    )
+    doubled = seen.where("rows > numbers").select("file_name").distinct().limit(MOST_NAMED_FILES + 1)
+    return [r.file_name for r in doubled.collect()]
+
+
+def _each_line_once(lines: DataFrame, scanned: DataFrame) -> DataFrame:
+    doubled = _doubled_files(lines)
+    if not doubled:
+        return scanned
+    if len(doubled) > MOST_NAMED_FILES:
+        return scanned.distinct()
+    again = F.col("file_name").isin(doubled)
+    return scanned.where(~again).unionAll(scanned.where(again).distinct())
+
+
 def scan_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Non-blank lines with one trailing carriage return removed.
 
     ``dedupe`` keeps each ``(file_name, line_no)`` once.  Rows sharing that
-    key are exact copies of one delivered line (a file landed twice), so a
-    plain ``distinct`` does it as a hash aggregation with map-side partials.
+    key are exact copies of one delivered line (a file landed twice).  A first
+    pass over the line numbers finds such files, and only their lines are compared.
     Without it the lines of a station are gathered in one task first, which
     parses them and later picks the winner of each day in place.
     """
@@ -48,7 +76,7 @@ def scan_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     out = lines.select(*LINE_KEY, *(["received_at"] if "received_at" in lines.columns else []),
                        _strip_cr(F.col("value")).alias("value"))
     out = out.where(~F.col("value").rlike(r"^\s*$"))
-    return out.distinct() if dedupe else out
+    return _each_line_once(lines, out) if dedupe else out
 
 
 def _checked(scanned: DataFrame) -> DataFrame:

@@ -99,6 +99,16 @@ def write_partitioned_tables(spark: SparkSession, d: str) -> DataFrame:
     return load.partition_counts(spark, paths)
 
 
+def strict_load(spark: SparkSession, d: str) -> DataFrame:
+    """The log of a load that stops at the first malformed line."""
+    out = new_run_dir(spark, "strict")
+    try:
+        log = load.strict_load(tables.gauge_lines(spark, d), out)["log"]
+    except load.LoadStopped as stopped:
+        log = stopped.log_path
+    return spark.read.parquet(log)
+
+
 def _merged_tables(spark: SparkSession, d: str) -> dict[str, str]:
     """Write the loaded tables with the delivered days merged in; return their paths."""
     winners = _winners(spark, d).persist(StorageLevel.MEMORY_AND_DISK)

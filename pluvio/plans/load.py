@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import ingest
 from pluvio.plans import storage
+from pluvio.session import stage_table
+from pluvio.sources import files
 
 DAILY_FACT_COLUMNS = [
     "station", "read_date", "state_code", "units", "amount",
@@ -35,6 +37,14 @@ MERGED_DAILY_COLUMNS = [
     "flag1", "flag2", "period", "source",
 ]
 K = ["station", "read_date"]
+_DAILY_SCHEMA = (
+    "station string, read_date date, state_code string, units string, amount int, flag1 string, "
+    "flag2 string, period string, hours int, year int"
+)
+_HOURLY_SCHEMA = (
+    "station string, state_code string, units string, read_date date, read_hour int, amount int, "
+    "flag1 string, flag2 string, period string, year int"
+)
 
 
 def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -66,12 +76,76 @@ def load_observation_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def load_text_files(
+    spark: SparkSession, folder: str, out_dir: str, landings: DataFrame | None = None
+) -> dict[str, str]:
+    """``load_observation_files`` over the delivered ``.txt`` and ``.dat`` files of a folder.
+
+    ``landings`` (``file_name``, ``received_at``) tells when each file landed.
+    """
+    return load_observation_files(files.read_text_files(spark, folder, landings=landings), out_dir)
+
+
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*DAILY_FACT_COLUMNS)
+    """The loaded daily table; a load without valid lines gives an empty one."""
+    return spark.read.schema(_DAILY_SCHEMA).parquet(path).select(*DAILY_FACT_COLUMNS)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ingest.HOURLY_COLUMNS)
+    return spark.read.schema(_HOURLY_SCHEMA).parquet(path).select(*ingest.HOURLY_COLUMNS)
+
+
+# ---------------------------------------------------------------- strict
+
+
+class LoadStopped(RuntimeError):
+    """A strict load met a malformed line; the log at ``log_path`` tells which."""
+
+    def __init__(self, file_name: str, line_no: int, reason: str, log_path: str):
+        super().__init__(f"{file_name}, line {line_no}: {reason}; see {log_path}")
+        self.log_path = log_path
+
+
+def _file_checks(lines: DataFrame) -> DataFrame:
+    """Per file: when it ``landed``, its valid ``lines``, their ``hourly_rows`` and its ``first_bad`` line."""
+    checked = ingest.checked_lines(ingest.scan_lines(lines))
+    valid = F.col("reason").isNull()
+    checks = checked.groupBy("file_name").agg(
+        F.count(F.when(valid, 1)).alias("lines"),
+        F.coalesce(F.sum(F.when(valid, F.col("n") - 1)), F.lit(0)).cast("long").alias("hourly_rows"),
+        F.min(F.when(~valid, F.struct("line_no", "reason"))).alias("first_bad"),
+    )
+    landed = lines.groupBy("file_name").agg(F.min("received_at").alias("landed"))
+    return landed.join(checks, "file_name", "left").fillna(0, ["lines", "hourly_rows"])
+
+
+def strict_load(lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Load files in the order in which they landed, up to the first malformed line.
+
+    That line stops the load with ``LoadStopped``: its file leaves nothing behind, the
+    files before it stay loaded and later ones are not started.  All lines are checked
+    before anything is written, so a stop at any point leaves no part of a file.  The
+    ``log`` table has a row per file: its status, lines, hourly rows and what was wrong.
+    """
+    spark, log_path = lines.sparkSession, f"{out_dir}/log"
+    checks = stage_table(_file_checks(lines), "strict-load")
+    turn = F.struct("landed", "file_name")
+    stop = checks.where("first_bad IS NOT NULL").orderBy("landed", "file_name").select("landed", "file_name", "first_bad.*").first()
+    at = F.struct(F.lit(stop.landed).cast("timestamp_ntz"), F.lit(stop.file_name)) if stop else None
+    status = F.when(turn < at, "loaded").when(turn == at, "failed").otherwise("not_started") if stop else F.lit("loaded")
+    log = checks.withColumn("status", status)
+    loaded, failed = F.col("status") == "loaded", F.col("status") == "failed"
+    paths = load_observation_files(lines.join(log.where(loaded).select("file_name"), "file_name", "left_semi"), out_dir)
+    storage.write_table(
+        log.select(
+            "file_name", "status", F.when(loaded, F.col("lines")).alias("lines"), F.when(loaded, F.col("hourly_rows")).alias("hourly_rows"),
+            F.when(failed, F.col("first_bad.line_no")).alias("bad_line_no"), F.when(failed, F.col("first_bad.reason")).alias("reason"),
+        ),
+        log_path,
+    )
+    if stop:
+        raise LoadStopped(stop.file_name, stop.line_no, stop.reason, log_path)
+    return {**paths, "log": log_path}
 
 
 def partition_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
