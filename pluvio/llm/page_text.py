@@ -31,9 +31,9 @@ PRIOR = {WORDS: 1.0, TAGS: -1.0}
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>
-    |</?[a-z!?][^>]*>
+    |<(?P<raw>script|style|title|noscript|template|textarea|select|svg|iframe|object)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'"<>])*)>
+    |</?[a-z!?][^<>]*>
     |(?P<text>[^<]+|<)""",
     re.S | re.I | re.X,
 )
@@ -41,53 +41,98 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_NEVER = frozenset("nav aside footer form menu dialog button head figure".split())
+_NEVER = frozenset("nav aside footer form menu dialog button head".split())
 _MARKED = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+_COMMENTS = frozenset("comment comments disqus".split())
+# Such a word tells what stands beside an element, as in "has-sidebar".
+_BESIDE = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_marked(attributes: str) -> bool:
-    """Whether a class, id or role names something beside the article."""
-    named = " ".join("".join(m) for m in _NAMED.findall(attributes))
-    return not _MARKED.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+def _marks(attributes: str) -> frozenset[str]:
+    """The words of a class, id or role that name something beside the article."""
+    named = _BESIDE.sub("", " ".join("".join(m) for m in _NAMED.findall(attributes)))
+    return _MARKED.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
 
 
-def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+class _Box:
+    """An element that is left out, unless it turns out to hold the article."""
+
+    def __init__(self, outer: _Box | None, certain: bool, comments: bool) -> None:
+        self.outer, self.certain, self.comments = outer, certain, comments
+        self.words, self.holds_article, self.holds_title = 0, False, False
+
+    def settle(self, words: int) -> None:
+        """Decide, once all ``words`` of the page are counted and the outer box is settled."""
+        most = 2 * self.words >= words and (self.holds_title or not self.comments)
+        wraps = not self.certain and (self.holds_article or most)
+        self.excluded = not wraps or (self.outer is not None and self.outer.excluded)
+
+
+def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
     """The parts of a page in order: key of its weight, text (none for tags),
-    whether an element excludes it, and whether it lies in a marked article."""
-    stack: list[tuple[str, bool, bool]] = []
+    whether an element excludes it, and whether it lies in a marked article.
+
+    An element is excluded by its name or by its class, id or role.  One that holds the
+    article or most words of the page is a wrapper, whatever its class says.
+    """
+    parts: list[tuple[str, str, _Box | None, bool]] = []
+    boxes: list[_Box] = []
+    stack: list[tuple[str, str, _Box | None, bool]] = [("", "", None, False)]
+    opened: Counter = Counter()
     for m in _TOKEN.finditer(page):
-        _, excluded, inside = stack[-1] if stack else ("", False, False)
+        _, block, box, inside = stack[-1]
         if m["text"]:
             if not m["text"].isspace():
-                block = next((name for name, _, _ in reversed(stack) if name not in _INLINE or name == "a"), "")
-                yield WORDS + block, m["text"], excluded, inside
+                parts.append((WORDS + block, m["text"], box, inside))
+                if box:
+                    box.words += len(m["text"].split())
         elif m["name"]:
             name = m["name"].lower()
-            yield TAGS + name, "", excluded, inside
+            parts.append((TAGS + name, "", box, inside))
             if not m["close"]:
-                if name == "p" and stack and stack[-1][0] in ("p", *_INLINE):
-                    while stack and stack[-1][0] in ("p", *_INLINE):
-                        stack.pop()
-                if name not in _VOID and not m["rest"].endswith("/"):
-                    _, excluded, inside = stack[-1] if stack else ("", False, False)
-                    heads_page = name == "header" and not inside
-                    excluded |= name in _NEVER or heads_page or name not in ("html", "body", "article", "main") and _is_marked(m["rest"])
-                    stack.append((name, excluded, inside or name in ("article", "main")))
-            elif any(name == open_name for open_name, _, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+                if name == "p" and stack[-1][0] in ("p", *_INLINE):
+                    while stack[-1][0] in ("p", *_INLINE):
+                        opened[stack.pop()[0]] -= 1
+                if name in _VOID or m["rest"].endswith("/"):
+                    continue
+                _, block, box, inside = stack[-1]
+                if box:
+                    box.holds_article |= name in ("article", "main") and not box.comments
+                    box.holds_title |= name == "h1"
+                never = name in _NEVER or (name == "header" and not inside)
+                marks = frozenset() if never or name in ("html", "body", "article", "main") else _marks(m["rest"])
+                if never or marks:
+                    box = _Box(box, inside or (never and name != "form"), not marks.isdisjoint(_COMMENTS))
+                    boxes.append(box)
+                stack.append((name, name if name not in _INLINE or name == "a" else block, box, inside or name in ("article", "main")))
+                opened[name] += 1
+            elif opened[name] > 0:
+                while True:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
+    for box in reversed(boxes):
+        if box.outer:
+            box.outer.words += box.words
+            box.outer.holds_article |= box.holds_article
+            box.outer.holds_title |= box.holds_title
+    words = sum(len(text.split()) for _, text, _, _ in parts if text)
+    for box in boxes:
+        box.settle(words)
+    return [(key, text, box is not None and box.excluded, inside) for key, text, box, inside in parts]
 
 
 def extract(page: str | None, weights: dict[str, float]) -> str:
     """The main text: blocks joined by two line feeds, white space within a block
     turned into single spaces.  Null and empty pages, and pages of tags only, give
     an empty text."""
-    parts = list(read_page(page or ""))
+    parts = read_page(page or "")
     best, low, low_at, total, region = 0.0, 0.0, 0, 0.0, (0, 0)
     for i, (key, text, excluded, _) in enumerate(parts):
         weight = weights.get(key, PRIOR[WORDS if text else TAGS])

@@ -31,6 +31,7 @@ from pluvio.sources.tables import read_table
 
 WINDOW = 50
 GRAM = 8
+POSITION_BITS = 24
 
 
 def _packets(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
@@ -41,14 +42,17 @@ def _packets(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     spans = span_hasher(words)
     gram = np.arange(len(words) - GRAM + 1)
     anchors = spans(gram, gram + GRAM)
-    # The upper bits rank an eight-word run, the lower ones prefer the first of equal runs.
-    low = (anchors & ~np.uint64((1 << 24) - 1)) | gram.astype(np.uint64)
+    # The upper bits rank an eight-word run, the lower ones say where it stands.  They
+    # start over in long texts, but never within one window.
+    mask = np.uint64((1 << POSITION_BITS) - 1)
+    low = (anchors & ~mask) | (gram.astype(np.uint64) & mask)
     width, reach = 1, window - GRAM + 1
     while width < reach:
         step = min(width, reach - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    chosen = (low & np.uint64((1 << 24) - 1)).astype(np.int64)
+    window_at = np.arange(len(low))
+    chosen = window_at + (((low & mask).astype(np.int64) - window_at) & int(mask))
     text = np.repeat(np.arange(len(texts)), np.diff(firsts))[: len(low)]
     inside = np.flatnonzero(np.arange(len(low)) + window <= firsts[text + 1])
     text, chosen = text[inside], chosen[inside]

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from pluvio.llm import page_text
@@ -36,3 +38,25 @@ def test_odd_pages(spark):
     for page, want in odd.items():
         assert page_text.extract(page, {}) == want, page
     assert len(page_text.extract("<p>" + "word " * 500_000 + "</p>" + "<i>" * 1000, {})) == 2_499_999
+
+
+def test_wrappers_that_mention_something_else():
+    line = "A line that is long enough to outweigh the tags beside it"
+    story = "<p>" + "word " * 80 + "</p>"
+    inner = f'<div class="ad">buy now</div>{story}<figure><img src="x"><figcaption>{line}</figcaption></figure>'
+    comments = f'<div class="comments"><article class="comment">{story * 3}</article></div>'
+    want = "word " * 79 + "word\n\n" + line
+    for wrapper in ('<div class="content has-sidebar">', '<div id="nav-wrapper">', '<div class="widget page">', '<form id="form1">', '<div class="with_ads">'):
+        page = f"<nav>Home</nav>{wrapper}<h1>{line}</h1>{inner}</{wrapper[1:5].strip()}>"
+        assert page_text.extract(page, {}) == f"{line}\n\n{want}", wrapper
+    assert page_text.extract(f'<div class="share"><article>{inner}</article></div>{comments}', {}) == want
+
+
+def test_odd_pages_take_linear_time():
+    def seconds(page):
+        begin = time.process_time()
+        page_text.extract(page, {})
+        return time.process_time() - begin
+
+    for part in ("<a href=x ", "<font>a ", "<script ", "<p><b>a ", '<a "'):
+        assert seconds(part * 40_000) < 10, part

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from pluvio.llm import repeated_passages
@@ -41,3 +42,12 @@ def test_equals_a_plain_search(spark, window):
 
 def test_an_empty_table(spark):
     assert repeated_passages.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_positions_may_start_over(monkeypatch):
+    """Texts longer than the positions can count still get the anchors of their words."""
+    pick = random.Random(7)
+    texts = pa.array([" ".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=5000)) for _ in range(3)])
+    want = [c.tolist() for c in repeated_passages._packets(texts, 50)]
+    monkeypatch.setattr(repeated_passages, "POSITION_BITS", 6)
+    assert [c.tolist() for c in repeated_passages._packets(texts, 50)] == want
