@@ -28,6 +28,14 @@ def test_windows_read_back_exactly(spark):
         assert turns == [w[2:] for w in want]
         loss = [chat.unescape(w.formatted[s.begin : s.end]) for w in of for s in w.loss]
         assert loss == [text for role, text in turns if role == "assistant"]
+        for w in of:
+            shown = chat.read_turns(w.formatted)
+            sizes = [len(text.split()) + chat.TOKENS_PER_TURN for _, text in shown]
+            system = sizes.pop(0) if w.n_repeated and want[0][2] == "system" else 0
+            assert system + sum(sizes) <= 100 or len(sizes) == 1
+            begin = turns.index(shown[w.n_repeated]) if turns.count(shown[w.n_repeated]) == 1 else 0
+            if begin > 1 and 30 + system + sum(sizes[w.n_repeated - bool(system) :]) <= 100:
+                assert (len(turns[begin - 1][1].split()) + chat.TOKENS_PER_TURN <= 30) == (w.n_repeated > bool(system))
         for w in of[1:]:
             if want[0][2] == "system":
                 assert chat.read_turns(w.formatted)[0] == want[0][2:]
