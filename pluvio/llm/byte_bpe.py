@@ -46,8 +46,10 @@ PIECE_PATTERN = (
     r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[\x00-@\[-`{-\x7f]|\Z)| ?[^%s]+|[%s]+(?![^%s])|[%s]+" % ((SPACE,) * 4)
 )
 
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
+# Bytes of text whose new pre-tokens are merged together.
+ENCODED_AT_ONCE = 1 << 20
 # Tokens decoded at a time; the gather needs some 24 bytes for every byte of their text.
 DECODED_AT_ONCE = 1 << 18
 
@@ -265,7 +267,7 @@ def encoded_documents(docs: DataFrame, ranks_path: str | None = None, keep: tupl
         decoder = per_worker(("decoder", key), lambda: Decoder(ranks.value))
         for batch in batches:
             at = 0
-            for part in slices(batch.column(len(keep))):
+            for part in slices(batch.column(len(keep)), ENCODED_AT_ONCE):
                 texts = [text or "" for text in part.to_pylist()]
                 found = encoder.encode(texts)
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
