@@ -140,6 +140,16 @@ REFRESH_TABLES = (
 )
 
 
+def input_stamp(rows: DataFrame, *columns: str) -> str:
+    """A short text that changes when rows of ``columns`` (all by default) come, go or change.
+
+    It does not depend on the order of rows, and only one partial result per task is shuffled.
+    """
+    key = F.xxhash64(*(columns or rows.columns))
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(key), F.sum(F.pmod(key, F.lit(1 << 31)))).first()
+    return "/".join(map(str, found))
+
+
 def run_full_refresh(
     spark: SparkSession,
     lines: DataFrame,
@@ -151,22 +161,36 @@ def run_full_refresh(
 ) -> DataFrame:
     """Run facts, audit, stations, calendar, repair, coverage and totals.
 
-    Steps whose table already committed in ``state_dir`` are skipped, so a
-    second call over the same folder resumes a stopped run.  ``stop_after``
+    Every step keeps a stamp of the input it was made from.  A step is skipped when
+    its tables are complete and its input has not changed, so a second call over the
+    same folder resumes a stopped run, new files are noticed, and a call without news
+    writes nothing.  Delivered lines are told apart by file, number and arrival.  ``stop_after``
     ends the run after that many steps have run (to exercise a restart).
     Returns one row per written table with its row count.
     """
     d = state_dir.rstrip("/")
     p = {name: f"{d}/{name}" for name in REFRESH_TABLES + ("audit", "daily_repaired")}
     ran = 0
+    delivered = input_stamp(lines, *ingest.LINE_KEY, "received_at")
+    facts_input = " ".join((delivered, input_stamp(hourly_obs), input_stamp(daily_obs)))
+    stations_input = f"{facts_input} {input_stamp(station_lines)}"
+
+    def is_current(names: tuple[str, ...], stamp: str) -> bool:
+        path = f"{d}/inputs/{names[0]}"
+        if not all(storage.is_complete(spark, p[n]) for n in names) or not storage.path_exists(spark, path):
+            return False
+        kept = spark.read.schema("stamp string").parquet(path).first()
+        return kept is not None and kept.stamp == stamp
 
     def step(names: tuple[str, ...], fn: Callable[[], None]) -> bool:
         nonlocal ran
-        if all(storage.is_complete(spark, p[n]) for n in names):
+        stamp = stations_input if "station" in names else facts_input
+        if is_current(names, stamp):
             return True
         if stop_after is not None and ran >= stop_after:
             return False
         fn()
+        spark.range(1).select(F.lit(stamp).alias("stamp")).write.mode("overwrite").parquet(f"{d}/inputs/{names[0]}")
         ran += 1
         return True
 
