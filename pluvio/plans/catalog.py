@@ -457,14 +457,10 @@ def approx_coverage_percentiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, d: str) -> DataFrame:
-    """Full refresh, stopped after three steps and resumed over the same folder."""
-    state = new_run_dir(spark, "refresh")
-    args = (
+    return refresh.run_full_refresh(
         spark, tables.gauge_lines(spark, d), tables.station_lines(spark, d),
-        _hourly(spark, d), _daily(spark, d), state,
+        _hourly(spark, d), _daily(spark, d), new_run_dir(spark, "refresh"),
     )
-    refresh.run_full_refresh(*args, stop_after=3)
-    return refresh.run_full_refresh(*args)
 
 
 def missing_span_imputation(spark: SparkSession, d: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pluvio.operators import (
     audit, coverage, dimensions, ingest, quality, stations, totals,
 )
 from pluvio.plans import load, storage
-from pluvio.session import cut_lineage
+from pluvio.session import cut_lineage, stage_table
 
 
 def hourly_range(
@@ -134,6 +134,7 @@ def load_station_master(
     return spark.read.parquet(paths["station"]), paths
 
 
+_TOTALS_SCHEMA = "station string, period string, amount long, units_flag int"
 REFRESH_TABLES = (
     "hourly", "daily", "rejects", "station_hist", "station", "date", "state",
     "error_days_miss", "station_period_coverage", "station_period_d", "station_period_h",
@@ -260,3 +261,35 @@ def run_full_refresh(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def refresh_new_deliveries(
+    spark: SparkSession, lines: DataFrame, station_lines: DataFrame, hourly_obs: DataFrame, daily_obs: DataFrame, state_dir: str
+) -> DataFrame:
+    """Refresh the tables in ``state_dir`` and return the monthly totals that this revised.
+
+    One row per basis, station and period that is new, gone or different, with the old and
+    the new amount and units flag.  Without new input nothing is written and no row returned.
+    """
+    paths = [f"{state_dir.rstrip('/')}/station_period_{basis}" for basis in "dh"]
+
+    def stored() -> DataFrame:
+        return totals.total_complete_periods(*[spark.read.schema(_TOTALS_SCHEMA).parquet(path) for path in paths])
+
+    if all(storage.is_complete(spark, path) for path in paths):
+        before = stage_table(stored(), "revisions")  # the refresh replaces the tables
+    else:
+        before = spark.createDataFrame([], f"basis string, {_TOTALS_SCHEMA}")
+    run_full_refresh(spark, lines, station_lines, hourly_obs, daily_obs, state_dir)
+    old, new = before.alias("old"), stored().alias("new")
+    key, values = ("basis", "station", "period"), ("amount", "units_flag")
+    same = F.lit(True)
+    for column in key:
+        same &= F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    changed = F.col("old.basis").isNull() | F.col("new.basis").isNull()
+    for column in values:
+        changed |= ~F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    return old.join(new, same, "full").where(changed).select(
+        *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in key],
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in values],
+    )
