@@ -11,6 +11,11 @@ nothing about that hour, and that neighbour is left out for it.
 Readings are converted to the station's units (one hundredth of an inch is
 2.54 tenths of a millimetre) and combined with inverse-square-distance
 weights.  Hours without a usable neighbour keep a NULL estimate.
+
+The station's own readings set the level: a neighbour's reading is multiplied by
+how much more or less rain the station reads than that neighbour, over the months
+that both read without a gap (the normal-ratio method).  Pairs with too few such
+months, or without rain in them, are taken as equal.
 """
 
 from __future__ import annotations
@@ -20,12 +25,15 @@ from pyspark.sql import functions as F
 
 from pluvio.functions import flags
 from pluvio.operators import coverage, neighbors
+from pluvio.session import cut_lineage
 
 # Tenths of a millimetre per hundredth of an inch.
 TENTHS_MM_PER_HUNDREDTH_INCH = 2.54
 # Distances below this are treated as this, so a co-located gauge does not
 # take all the weight.
 MIN_DISTANCE_KM = 1.0
+# Common complete months that a comparison of two gauges needs.
+MIN_COMMON_MONTHS = 12
 
 
 def span_hours(hourly: DataFrame) -> DataFrame:
@@ -58,11 +66,37 @@ def _to_units(amount, from_units, to_units):
     return amount * factor
 
 
+def rain_ratios(near: DataFrame, readings: DataFrame, min_months: int = MIN_COMMON_MONTHS) -> DataFrame:
+    """How much rain a station reads for each unit that a neighbour reads: ``ratio``.
+
+    ``near`` has pairs of ``station`` and ``neighbor``.  ``readings`` has one row per
+    ``neighbor``, ``read_date`` and ``read_hour`` with its reading ``r`` and whether it is
+    ``unusable``.  Only months without an unusable hour on either side count.
+    """
+    depth = _to_units(F.col("r.amount").cast("double"), F.col("r.units"), F.lit("HT"))
+    months = (
+        readings.groupBy("neighbor", F.trunc("read_date", "month").alias("month"))
+        .agg(F.sum(depth).alias("depth"), F.max("unusable").alias("gap"))
+        .where(~F.col("gap") & F.col("depth").isNotNull())
+        .drop("gap")
+    )
+    own = months.select(F.col("neighbor").alias("station"), "month", F.col("depth").alias("own_depth"))
+    return (
+        near.select("station", "neighbor")
+        .join(own, "station")
+        .join(months, ["neighbor", "month"])
+        .groupBy("station", "neighbor")
+        .agg(F.sum("own_depth").alias("own"), F.sum("depth").alias("other"), F.count(F.lit(1)).alias("months"))
+        .where((F.col("months") >= min_months) & (F.col("own") > 0) & (F.col("other") > 0))
+        .select("station", "neighbor", (F.col("own") / F.col("other")).alias("ratio"))
+    )
+
+
 def missing_span_imputation(hourly: DataFrame, daily: DataFrame, master: DataFrame, k: int = 5) -> DataFrame:
     """Estimated amount for every hour inside a charged missing span."""
     spans = span_hours(hourly)
     missing = spans.where("charged").drop("charged").distinct()
-    near = neighbors.nearest_stations(master, k).select("station", "neighbor", "distance_km")
+    pairs = cut_lineage(neighbors.nearest_stations(master, k).select("station", "neighbor", "distance_km"))
     active = (
         hourly.select(F.col("station").alias("neighbor"), "period")
         .unionByName(daily.select(F.col("station").alias("neighbor"), "period"))
@@ -81,6 +115,7 @@ def missing_span_imputation(hourly: DataFrame, daily: DataFrame, master: DataFra
             F.max(unusable).alias("unusable"),
         )
     )
+    near = pairs.join(rain_ratios(pairs, readings), ["station", "neighbor"], "left").fillna(1.0, ["ratio"])
     # An accumulation tells its total only, so its hours are as unknown as missing ones.
     gaps = spans.select(
         F.col("station").alias("neighbor"), "read_date", "read_hour", F.lit(True).alias("gap")
@@ -94,6 +129,7 @@ def missing_span_imputation(hourly: DataFrame, daily: DataFrame, master: DataFra
         .where(~F.coalesce(F.col("unusable"), F.lit(False)))
     )
     value = F.coalesce(_to_units(F.col("r.amount").cast("double"), F.col("r.units"), F.col("units")), F.lit(0.0))
+    value = value * F.col("ratio")
     weight = 1.0 / F.pow(F.greatest(F.col("distance_km"), F.lit(MIN_DISTANCE_KM)), 2)
     est = cand.groupBy("station", "period", "read_date", "read_hour", "units").agg(
         (F.sum(value * weight) / F.sum(weight)).alias("est_amount"),

@@ -1,49 +1,34 @@
 """Exact k nearest stations by great-circle distance without all pairs.
 
-Stations are placed on the sphere in 3-D and binned into cubes.  At level L
-the cube side is ``BASE_CELL_KM * 2**L``; each unresolved station is compared
-only with the stations of its own and the 26 surrounding cubes.  Any station
-outside that block is at least one cube side away in straight-line distance,
-so a station whose k-th candidate is closer than the cube side has its exact
-k nearest.  The others move to the next, coarser level.  Once a cube spans
-the whole sphere every station is resolved.  Great-circle distance is a
-monotone function of straight-line distance, so ranking by either agrees.
+Stations are placed on the sphere in 3-D and counted in nested cubes whose sides
+double from level to level.  Each station takes the smallest cube around it that
+holds more than ``k`` stations, so cubes are small where stations crowd and large
+where they are rare.  Its ``k`` nearest others are then nearer than that cube's
+diagonal, which is less than two sides, and so lie in the 27 cubes of twice the
+side around it.  Great-circle distance is a monotone function of straight-line
+distance, so ranking by either agrees.
+
+The smaller cubes within a chosen one hold at most ``k`` stations each.  This
+bounds how many stations search the same cubes, and the pairs compared grow with
+the number of stations and not with its square.  Of stations at one and the same
+position only the first ``k + 1`` by name can be anybody's neighbours.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pyspark import StorageLevel
-
 from pluvio.functions import geo
+from pluvio.session import cut_lineage
 
-BASE_CELL_KM = 16.0
+SMALLEST_CUBE_KM = 1 / 64
+TOP_LEVEL = 20  # one cube of this level holds the whole sphere
+CUBE = ["level", "cx", "cy", "cz"]
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
 
-def _start_size(stats, k: int) -> float:
-    """First cube side: about ``k`` stations per cube at the average density.
-
-    Stations lie on a surface, so the two largest extents of their bounding
-    box give the area they cover.  The start only saves levels; exactness
-    never depends on it.
-    """
-    if not stats.n:
-        return BASE_CELL_KM
-    extents = sorted([stats.rx or 0.0, stats.ry or 0.0, stats.rz or 0.0], reverse=True)
-    area = max(extents[0] * extents[1], 1.0)
-    guess = math.sqrt(area * max(k, 1) / stats.n)
-    size = BASE_CELL_KM
-    while size * 2 <= guess:
-        size *= 2
-    return size
-
-
 def station_positions(master: DataFrame) -> DataFrame:
     """One position per master station: its row with the smallest lat, then lon."""
     return (
@@ -59,72 +44,65 @@ def _with_xyz(df: DataFrame) -> DataFrame:
     return df.select("station", x.alias("x"), y.alias("y"), z.alias("z"))
 
 
+def _side(level: Column) -> Column:
+    return F.lit(SMALLEST_CUBE_KM) * F.pow(F.lit(2.0), level)
+
+
+def _cube(axis: str) -> Column:
+    """Number of the cube of ``level`` along an axis, counted from the sphere's edge."""
+    return F.floor((F.col(axis) + geo.EARTH_RADIUS_KM) / _side(F.col("level"))).alias(f"c{axis}")
+
+
+def _in_cubes(points: DataFrame, first: int, last: int) -> DataFrame:
+    """Every point with its cube at each level."""
+    levels = points.withColumn("level", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return levels.select("*", *[_cube(a) for a in "xyz"])
+
+
+def candidate_pairs(points: DataFrame, k: int) -> DataFrame:
+    """Pairs of stations that include the ``k`` nearest others of every station.
+
+    ``points`` has ``station`` and its ``x``, ``y`` and ``z`` in km.  Each pair comes
+    with its straight-line distance ``chord`` and the ``reach`` within which the ``k``
+    nearest lie.
+    """
+    placed = _in_cubes(points, 0, TOP_LEVEL)
+    full = placed.groupBy(*CUBE).count().where(F.col("count") > k).select(*CUBE)
+    own = placed.join(full, CUBE, "left_semi").groupBy("station").agg(F.min("level").alias("own"))
+    searching = points.join(own, "station", "left").withColumn("level", F.coalesce("own", F.lit(TOP_LEVEL)) + 1)
+    offsets = F.array(*[F.array(*map(F.lit, o)) for o in _OFFSETS])
+    probes = (
+        searching.select("*", *[_cube(a) for a in "xyz"], F.explode(offsets).alias("o"))
+        .select("station", "x", "y", "z", "level", *[(F.col(f"c{a}") + F.col("o")[i]).alias(f"c{a}") for i, a in enumerate("xyz")])
+    )
+    at_position = Window.partitionBy("x", "y", "z").orderBy("station")
+    eligible = points.withColumn("turn", F.row_number().over(at_position)).where(F.col("turn") <= k + 1)
+    others = _in_cubes(eligible.select("station", "x", "y", "z"), 1, TOP_LEVEL + 1).select(
+        *CUBE, F.col("station").alias("neighbor"), *[F.col(a).alias(f"n_{a}") for a in "xyz"]
+    )
+    chord = F.sqrt(sum((F.pow(F.col(a) - F.col(f"n_{a}"), 2) for a in "xyz"), F.lit(0.0)))
+    return (
+        probes.join(others, CUBE)
+        .where(F.col("station") != F.col("neighbor"))
+        .select("station", "neighbor", chord.alias("chord"), _side(F.col("level")).alias("reach"))
+    )
+
+
 def nearest_stations(master: DataFrame, k: int = 5) -> DataFrame:
-    """For each positioned station, its ``k`` nearest others (rank, neighbor, km)."""
-    # One row per station: small, and kept in memory and on disk across the
-    # levels.  Lost blocks are recomputed from a lineage of at most a few
-    # levels, so no checkpoint is needed here.
-    pts = _with_xyz(station_positions(master)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = pts.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[(F.max(a) - F.min(a)).alias(f"r{a}") for a in "xyz"],
-    ).first()
-    total = stats.n
-    want = min(k, max(total - 1, 0))
-    results = []
-    pending = pts.select("station", "x", "y", "z")
-    size = _start_size(stats, want)
-    while want > 0:
-        last_level = size >= 2 * geo.EARTH_RADIUS_KM
-        grid = pts.select(
-            F.col("station").alias("n_station"),
-            F.col("x").alias("n_x"), F.col("y").alias("n_y"), F.col("z").alias("n_z"),
-        ).select("*", *[F.floor(F.col(f"n_{a}") / size).cast("long").alias(f"n_c{a}") for a in "xyz"])
-        offs = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in _OFFSETS])
-        probe = pending.select(
-            "station", "x", "y", "z",
-            F.explode(offs).alias("o"),
-        ).select(
-            "station", "x", "y", "z",
-            *[(F.floor(F.col(a) / size).cast("long") + F.col("o")[i]).alias(f"n_c{a}") for i, a in enumerate("xyz")],
-        )
-        pairs = probe.join(grid, ["n_cx", "n_cy", "n_cz"]).where(F.col("n_station") != F.col("station"))
-        chord = F.sqrt(
-            F.pow(F.col("x") - F.col("n_x"), 2) + F.pow(F.col("y") - F.col("n_y"), 2)
-            + F.pow(F.col("z") - F.col("n_z"), 2)
-        )
-        cand = pairs.select(
-            "station", F.col("n_station").alias("neighbor"), chord.alias("chord")
-        )
-        w = Window.partitionBy("station").orderBy("chord", "neighbor")
-        ranked = cand.withColumn("rank", F.row_number().over(w))
-        top = ranked.where(F.col("rank") <= want)
-        kth = top.groupBy("station").agg(
-            F.count(F.lit(1)).alias("found"), F.max("chord").alias("kth")
-        )
-        ok = (F.col("found") >= want) & (F.col("kth") < size)
-        if last_level:
-            ok = F.lit(True)
-        status = pending.select("station").join(kth, "station", "left").select(
-            "station", F.coalesce(ok, F.lit(False)).alias("ok")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        done = status.where("ok").select("station")
-        results.append(top.join(done, "station", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
-        pending = pending.join(status.where(~F.col("ok")).select("station"), "station", "left_semi").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        if last_level or pending.limit(1).count() == 0:
-            break
-        size *= 2
-    out = results[0] if results else pts.sparkSession.createDataFrame(
-        [], "station string, neighbor string, chord double, rank int"
+    """For each positioned station, its ``k`` nearest others (rank, neighbor, km);
+    ties go to the smaller name, and fewer others give fewer rows."""
+    points = cut_lineage(_with_xyz(station_positions(master)))
+    by_distance = Window.partitionBy("station").orderBy("chord", "neighbor")
+    near = (
+        candidate_pairs(points, k)
+        .where(F.col("chord") < F.col("reach"))
+        .withColumn("rank", F.row_number().over(by_distance))
+        .where(F.col("rank") <= k)
     )
-    for r in results[1:]:
-        out = out.unionByName(r)
-    r2 = 2 * geo.EARTH_RADIUS_KM
-    return out.select(
+    across = 2 * geo.EARTH_RADIUS_KM
+    return near.select(
         "station",
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         "neighbor",
-        (F.lit(r2) * F.asin(F.least(F.lit(1.0), F.col("chord") / r2))).alias("distance_km"),
+        (F.lit(across) * F.asin(F.least(F.lit(1.0), F.col("chord") / across))).alias("distance_km"),
     )
