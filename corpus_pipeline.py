@@ -15,30 +15,37 @@ from pluvio.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic, by a model of the labelled documents among them."""
+    """Drop documents that score as toxic, by a model of the labelled documents among them.
+
+    Documents without text hold nothing toxic and stay.
+    """
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that differs in white space only."""
+    """Keep one document of each group that that differ in white space only; no text and
+    white space alone count as equal."""
     kept = exact_copies.exact_copies(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates; one without words has none."""
     kept = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or cut the documents of each source towards its target weight."""
+    """Repeat or cut the documents of each source towards its target weight.
+
+    Documents without words add nothing to the mix and are left out.
+    """
     return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, and whether they decode to its text."""
+    """The token ids of every document, and whether they decode to its text; no text gives no ids."""
     encoded = byte_bpe.encoded_documents(docs, keep=("doc_id", "source"))
     return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "exact")
 
