@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that that differ in white space only; no text and
+    """Keep one document of each group that differ in white space only; no text and
     white space alone count as equal."""
     kept = exact_copies.exact_copies(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
