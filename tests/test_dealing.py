@@ -34,3 +34,9 @@ def test_totals_are_compared_without_a_broadcast(hourly, daily):
 def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
     assert dealing.tasks_for(spark.range(1000)) == 101
+
+
+def test_flags_are_repaired_without_a_broadcast(hourly, daily):
+    mismatches = quality.flag_mismatches(hourly, daily)
+    assert "Broadcast" not in plan(quality.repair_daily_flags(daily, mismatches))
+    assert "Broadcast" not in plan(quality.repair_log(daily, mismatches))
