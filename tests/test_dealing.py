@@ -1,11 +1,12 @@
 """Large tables stay dealt out among tasks, however few bytes they take on disk."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from pluvio.functions import dealing
-from pluvio.operators import quality
+from pluvio.operators import comparison, quality
 
 ROWS = [("010001", "01", "HI", dt.date(2007, 1, n), 5, " ", " ", "2007-01") for n in range(1, 21)]
 DAILY = "station string, state_code string, units string, read_date date, amount int, flag1 string, flag2 string, period string"
@@ -40,3 +41,10 @@ def test_flags_are_repaired_without_a_broadcast(hourly, daily):
     mismatches = quality.flag_mismatches(hourly, daily)
     assert "Broadcast" not in plan(quality.repair_daily_flags(daily, mismatches))
     assert "Broadcast" not in plan(quality.repair_log(daily, mismatches))
+
+
+def test_days_stay_dealt_out_beside_their_neighbours(spark, daily, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 1)
+    master = spark.createDataFrame([("010001", 40.0, -100.0), ("010002", 40.1, -100.0)], "station string, lat double, lon double")
+    days = re.findall(r"Exchange hashpartitioning\((?:station|neighbor)#\d+, read_date#\d+, 21\)", plan(comparison.neighbor_consistency_check(daily, master)))
+    assert len(days) >= 2
