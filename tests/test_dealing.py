@@ -6,7 +6,7 @@ import re
 import pytest
 
 from pluvio.functions import dealing
-from pluvio.operators import comparison, quality
+from pluvio.operators import comparison, quality, totals
 
 ROWS = [("010001", "01", "HI", dt.date(2007, 1, n), 5, " ", " ", "2007-01") for n in range(1, 21)]
 DAILY = "station string, state_code string, units string, read_date date, amount int, flag1 string, flag2 string, period string"
@@ -48,3 +48,8 @@ def test_days_stay_dealt_out_beside_their_neighbours(spark, daily, monkeypatch):
     master = spark.createDataFrame([("010001", 40.0, -100.0), ("010002", 40.1, -100.0)], "station string, lat double, lon double")
     days = re.findall(r"Exchange hashpartitioning\((?:station|neighbor)#\d+, read_date#\d+, 21\)", plan(comparison.neighbor_consistency_check(daily, master)))
     assert len(days) >= 2
+
+
+def test_months_stay_dealt_out(hourly, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 1)
+    assert totals.complete_months_hourly(hourly).rdd.getNumPartitions() == 21
