@@ -226,6 +226,18 @@ def loose_links(texts: DataFrame) -> DataFrame:
     return _in_groups(sketched, _compare_sketches).unionAll(links)
 
 
+def loose_links_with_twins(texts: DataFrame) -> DataFrame:
+    """``loose_links`` where equal sketches go down the trees as one; the others are linked with the first."""
+    delegates = texts.groupBy("sketch").agg(F.min("doc_id").alias("delegate"), F.count(F.lit(1)).alias("n"))
+    twins = stage_table(
+        texts.select("doc_id", "sketch").join(delegates.where("n > 1"), "sketch")
+        .where("doc_id > delegate").select("delegate", "doc_id"),
+        "near-twins",
+    )
+    travelling = stage_table(texts.join(twins, "doc_id", "left_anti"), "near-sketches")
+    return loose_links(travelling).unionAll(twins.toDF("src", "dst"))
+
+
 def exact_links(families: DataFrame, docs: DataFrame, fold_case: bool = True) -> DataFrame:
     """Links that connect the similar texts of each family (``doc_id``, ``family``, ``n_shingles``)."""
     compare = lambda groups: stage_table(
@@ -263,15 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = keys.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     sets = stage_table(sets, "near-sets")
     distinct = stage_table(keys.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "near-sketches")
-    # Equal sketches go down the trees as one; the others are compared with the first.
-    delegates = distinct.groupBy("sketch").agg(F.min("doc_id").alias("delegate"), F.count(F.lit(1)).alias("n"))
-    twins = stage_table(
-        distinct.select("doc_id", "sketch").join(delegates.where("n > 1"), "sketch")
-        .where("doc_id > delegate").select("delegate", "doc_id"),
-        "near-twins",
-    )
-    travelling = stage_table(distinct.join(twins, "doc_id", "left_anti"), "near-sketches")
-    loose = loose_links(travelling).unionAll(twins.toDF("src", "dst"))
+    loose = loose_links_with_twins(distinct)
     families = connected_components(loose).toDF("doc_id", "family").join(keys.select("doc_id", "n_shingles"), "doc_id")
     links = exact_links(stage_table(families, "near-families"), docs)
     joined = connected_components(links).toDF("first", "label")
@@ -293,7 +297,7 @@ def near_links(docs: DataFrame) -> DataFrame:
     signed = stage_table(signed.where(f"sketch != unhex(repeat('ff', {SKETCH}))"), "near-sketches")
     band = f"xxhash64(band, substring(sketch, band * {BAND_ROWS} + 1, {BAND_ROWS}))"
     nodes = F.expr(f"transform(sequence(0, {SKETCH // BAND_ROWS - 1}), band -> {band})")
-    loose = loose_links(signed.withColumn("nodes", nodes))
+    loose = loose_links_with_twins(signed.withColumn("nodes", nodes))
     # A word and the space after it have two characters or more.
     most = signed.select("doc_id", F.ceil((F.col("chars") + 1) / 2).alias("n_shingles"))
     families = stage_table(connected_components(loose).toDF("doc_id", "family").join(most, "doc_id"), "near-families")

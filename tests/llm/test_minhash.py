@@ -63,3 +63,19 @@ def test_every_text_with_a_similar_one_has_a_link(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     linked = {i for r in near_duplicates.near_links(docs).collect() for i in (r.doc_id, r.like_id)}
     assert linked == {i for i, a in enumerate(texts) if any(i != j and similarity(a, b) >= 0.75 for j, b in enumerate(texts))}
+
+
+def test_a_crowd_of_copies_gives_few_links_to_follow(spark, monkeypatch):
+    followed = []
+
+    def counted(edges, components=near_duplicates.connected_components):
+        followed.append(edges.distinct().count())
+        return components(edges)
+
+    monkeypatch.setattr(near_duplicates, "LEAF", 16)
+    monkeypatch.setattr(near_duplicates, "connected_components", counted)
+    text = invented(random.Random(4), 60)
+    docs = spark.createDataFrame([(i, text) for i in range(100)], "doc_id long, text string")
+    links = near_duplicates.near_links(docs).collect()
+    assert {i for r in links for i in (r.doc_id, r.like_id)} == set(range(100))
+    assert followed[0] == 99
