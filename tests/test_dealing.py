@@ -37,6 +37,11 @@ def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     assert dealing.tasks_for(spark.range(1000)) == 101
 
 
+def test_rows_are_dealt_into_as_many_parts_as_are_written_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_TASK", 10)
+    assert dealing.tasks_for(spark.range(10_000)) == 200
+
+
 def test_flags_are_repaired_without_a_broadcast(hourly, daily):
     mismatches = quality.flag_mismatches(hourly, daily)
     assert "Broadcast" not in plan(quality.repair_daily_flags(daily, mismatches))
