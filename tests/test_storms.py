@@ -67,6 +67,16 @@ def test_storms_equal_a_comparison_of_all_pairs(spark, seed, spread):
     assert got == plain_storms(rows, places)
 
 
+def test_hours_of_a_gauge_without_a_pause_are_one_shower(spark):
+    rows = [reading("a", hour, 10) for hour in (*range(1, 60), 61, 62)] + [reading("b", 61, 30)]
+    master = spark.createDataFrame([("a", 1.0, 1.0, 0.0), ("b", 1.0, 1.1, 0.0)], MASTER)
+    found = storms.showers(spark.createDataFrame(rows + rows[:9], HOURLY), master).collect()
+    start = int(dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    assert sorted((r.station, (r.begin - start) // 3600, (r.end - start) // 3600, r.readings, round(r.total_mm, 6)) for r in found) == [
+        ("a", 1, 59, 59, 59.0), ("a", 61, 62, 2, 2.0), ("b", 61, 61, 1, 3.0),
+    ]
+
+
 def test_no_wet_reading_gives_no_storm(spark):
     master = spark.createDataFrame([("a", 1.0, 1.0, 0.0)], MASTER)
     assert storms.storm_systems(spark.createDataFrame([reading("a", 1, 0)], HOURLY), master).count() == 0
