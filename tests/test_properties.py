@@ -347,3 +347,21 @@ def test_full_refresh_counts_and_resume(spark):
         "station_period_h": totals.complete_months_hourly(hourly).count(),
     }
     assert straight == expected
+
+
+def test_winners_are_picked_in_place_and_equal_those_of_unpacked_records(spark):
+    # Made-up lines: two stations, each day sent twice, the second time with another total.
+    line = "HPD{:06}00HPCPHI200701{:04}0030300 00010  0400 00025  2500 {:05}  "
+    rows = [
+        (f"{sent}.txt", day, dt.datetime(2007, 2, sent), line.format(station, day, 35 + sent) + "\r" * (sent % 2))
+        for station in (10001, 20002) for day in (5, 6, 7) for sent in (1, 2)
+    ]
+    lines = spark.createDataFrame(rows + [("1.txt", 9, dt.datetime(2007, 2, 1), "no line")], "file_name string, line_no int, received_at timestamp_ntz, value string")
+    scanned = ingest.scan_lines(lines, dedupe=False)
+    want = ingest.winning_records(ingest.parse_day_records(scanned))
+    found = ingest.winners_from_checked(ingest.checked_lines(scanned))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.select(want.columns).exceptAll(want).isEmpty()
+    assert sorted((r.station, r.read_date.day, r.groups[-1].amount) for r in found.collect()) == [
+        (station, day, 37) for station in ("010001", "020002") for day in (5, 6, 7)
+    ]
