@@ -365,3 +365,13 @@ def test_winners_are_picked_in_place_and_equal_those_of_unpacked_records(spark):
     assert sorted((r.station, r.read_date.day, r.groups[-1].amount) for r in found.collect()) == [
         (station, day, 37) for station in ("010001", "020002") for day in (5, 6, 7)
     ]
+
+
+def test_a_table_written_in_place_has_a_file_per_task_and_year(spark):
+    rows = spark.range(0, 40, 1, 2).select(F.col("id").alias("station"), (2000 + F.col("id") % 2).alias("year"))
+    path = f"{new_run_dir(spark, 'test-in-place')}/rows"
+    for _ in range(2):
+        storage.write_table(rows, path, "year", ["station"], in_place=True)
+    found = spark.read.parquet(path)
+    assert len(found.inputFiles()) == 4
+    assert sorted((r.station, r.year) for r in found.collect()) == [(i, 2000 + i % 2) for i in range(40)]
