@@ -202,7 +202,7 @@ def run_full_refresh(
     )
 
     def facts():
-        winners = ingest.winners_from_checked(checked).persist(StorageLevel.MEMORY_AND_DISK)
+        winners = ingest.winning_lines(checked).persist(StorageLevel.MEMORY_AND_DISK)
         md, mh = load.merge_resent(winners, hourly_obs, daily_obs)
         storage.write_table(storage.with_year(md), p["daily"], "year", ["station", "read_date"], in_place=True)
         storage.write_table(storage.with_year(mh), p["hourly"], "year", ["station", "read_date", "read_hour"], in_place=True)
