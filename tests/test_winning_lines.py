@@ -39,3 +39,11 @@ def test_loaded_facts_are_written_without_another_exchange(lines, tmp_path, monk
     monkeypatch.setattr(type(lines), "repartitionByRange", lambda *_: pytest.fail("dealt out again"))
     paths = load.load_observation_files(lines, str(tmp_path))
     assert lines.sparkSession.read.parquet(paths["daily"]).count() == 3
+
+
+def test_batches_are_staged_as_lines(spark, lines, tmp_path):
+    job = load.IncrementalLoad(spark, lines, str(tmp_path))
+    job.run(files_per_batch=1)
+    staged = job.ledger().first().staged
+    assert "value" in spark.read.parquet(staged).columns and "groups" not in spark.read.parquet(staged).columns
+    assert [t.count() for t in job.facts()] == [3, 2, 1]
