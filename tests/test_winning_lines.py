@@ -6,6 +6,7 @@ import pytest
 
 from pluvio.operators import ingest
 from pluvio.plans import load
+from pluvio.streaming.lines import LineIngest
 
 LINES = [
     ("a.txt", 1, "HPD01000100HPCPHI20070100010030100 00010aQ0200-00012  2500 00022"),
@@ -47,3 +48,11 @@ def test_batches_are_staged_as_lines(spark, lines, tmp_path):
     staged = job.ledger().first().staged
     assert "value" in spark.read.parquet(staged).columns and "groups" not in spark.read.parquet(staged).columns
     assert [t.count() for t in job.facts()] == [3, 2, 1]
+
+
+def test_log_of_a_stream_keeps_lines_packed(lines, tmp_path):
+    job = LineIngest(lines.sparkSession, str(tmp_path))
+    job.process_batch(lines, 0)
+    assert "groups" not in job.records().columns
+    assert job.latest_arrival().first().now == dt.date(2007, 3, 2)
+    assert [t.count() for t in job.tables()] == [3, 2]
